@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators import facts, orders, quality
 from ordermart.plans import marts, reports, views
 from ordermart.session import use_utc
 from ordermart.sources.warehouse import read_table
@@ -157,3 +158,53 @@ def sales_history(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_trend(spark: SparkSession, base: str) -> DataFrame:
     return reports.daily_trend(daily_sales(spark, base))
+
+
+# -- the order topic and the fact load -----------------------------------------
+
+def parse_order_messages(spark: SparkSession, base: str) -> DataFrame:
+    return orders.parse_order_messages(*_tables(spark, base, "order_messages"))
+
+
+def publish_order_events(spark: SparkSession, base: str) -> DataFrame:
+    return orders.publish_order_events(*_tables(spark, base, "order_messages"))
+
+
+def _fact_load(spark: SparkSession, base: str) -> facts.FactLoad:
+    messages, fact, product, date = _tables(spark, base, "order_messages", "fact_sales",
+                                            "dim_product", "dim_date")
+    return facts.load_facts(messages, fact, product, date)
+
+
+def load_order_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines a one-off load of the whole topic adds to the fact table."""
+    return _fact_load(spark, base).facts
+
+
+def rejected_order_events(spark: SparkSession, base: str) -> DataFrame:
+    messages, product, date = _tables(spark, base, "order_messages", "dim_product", "dim_date")
+    return facts.rejected_events(facts.classify_messages(messages, product, date))
+
+
+def infer_missing_users(spark: SparkSession, base: str) -> DataFrame:
+    return facts.infer_missing_users(*_tables(spark, base, "order_messages", "dim_user"))
+
+
+def order_load_audit(spark: SparkSession, base: str) -> DataFrame:
+    load = _fact_load(spark, base)
+    return load.audit(infer_missing_users(spark, base))
+
+
+def top_customers_after_load(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Ten most valuable customers over stored history plus a fresh topic load."""
+    fact, dim_user = _tables(spark, base, "fact_sales", "dim_user")
+    new_facts = load_order_facts(spark, base)
+    new_users = facts.with_timestamps(infer_missing_users(spark, base))
+    ltv = marts.customer_ltv(fact.unionByName(new_facts), dim_user.unionByName(new_users))
+    return (reports.ltv_leaders(ltv, n)
+            .select("user_id", "username", "email", "lifetime_orders", "lifetime_value",
+                    "avg_order_value", "customer_segment", "customer_tenure_days"))
+
+
+def fact_orphan_keys(spark: SparkSession, base: str) -> DataFrame:
+    return quality.fact_orphan_keys(*_tables(spark, base, "fact_sales", "dim_user", "dim_product", "dim_date"))
