@@ -11,9 +11,11 @@ would add, so they can be inspected or tested without touching the warehouse.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import facts, orders, quality
+from ordermart.operators import bootstrap, dimensions, facts, orders, quality
 from ordermart.plans import marts, reports, views
 from ordermart.session import use_utc
 from ordermart.sources.warehouse import read_table
@@ -208,3 +210,50 @@ def top_customers_after_load(spark: SparkSession, base: str, n: int = 10) -> Dat
 
 def fact_orphan_keys(spark: SparkSession, base: str) -> DataFrame:
     return quality.fact_orphan_keys(*_tables(spark, base, "fact_sales", "dim_user", "dim_product", "dim_date"))
+
+
+# -- dimension loads --------------------------------------------------------------
+
+CALENDAR_START = dt.date(2024, 1, 1)
+CALENDAR_END = dt.date(2027, 12, 31)
+
+
+def populate_dim_date(spark: SparkSession, base: str, start: dt.date = CALENDAR_START,
+                      end: dt.date = CALENDAR_END) -> DataFrame:
+    return dimensions.populate_dim_date(spark, *_tables(spark, base, "dim_date"), start, end)
+
+
+def project_product_feed(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.project_product_feed(*_tables(spark, base, "product_feed"))
+
+
+def flatten_user_docs(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.flatten_user_docs(*_tables(spark, base, "user_docs"))
+
+
+def quarantine_product_feed(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.quarantine_product_feed(*_tables(spark, base, "product_feed"))
+
+
+def quarantine_user_docs(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.quarantine_user_docs(*_tables(spark, base, "user_docs"))
+
+
+def upsert_dim_product(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.upsert_dim_product(*_tables(spark, base, "dim_product", "product_feed"))
+
+
+def upsert_dim_user(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.upsert_dim_user(*_tables(spark, base, "dim_user", "user_docs"))
+
+
+def add_new_categories(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.add_new_categories(*_tables(spark, base, "dim_category", "dim_product"))
+
+
+def bootstrap_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of the four dimensions after a calendar, product, user, category load."""
+    built = bootstrap.build_dimensions(spark, *_tables(
+        spark, base, "dim_date", "dim_product", "product_feed", "dim_user", "user_docs", "dim_category"),
+        start=CALENDAR_START, end=CALENDAR_END)
+    return bootstrap.dimension_counts(built)
