@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import bootstrap, dimensions, facts, orders, quality
 from ordermart.plans import marts, reports, views
 from ordermart.session import use_utc
+from ordermart.sources import topic
 from ordermart.sources.warehouse import read_table
+from ordermart.streaming import revenue, runner
 
 
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -257,3 +259,30 @@ def bootstrap_dimensions(spark: SparkSession, base: str) -> DataFrame:
         spark, base, "dim_date", "dim_product", "product_feed", "dim_user", "user_docs", "dim_category"),
         start=CALENDAR_START, end=CALENDAR_END)
     return bootstrap.dimension_counts(built)
+
+
+# -- live revenue streams ---------------------------------------------------------
+
+def _message_stream(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return topic.read_order_stream_files(spark, f"{base.rstrip('/')}/order_messages.parquet")
+
+
+def hourly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """The live job as run in production: processing-time windows, complete output."""
+    df = revenue.hourly_revenue_processing_time(_message_stream(spark, base))
+    return runner.run_until_caught_up(spark, df, "complete", "hourly_category_revenue", revenue.RESULT_COLUMNS)
+
+
+def hourly_category_revenue_event_time(spark: SparkSession, base: str) -> DataFrame:
+    """Event-time windows, each order once (first complete line in arrival order)."""
+    df = revenue.hourly_revenue_event_time(_message_stream(spark, base))
+    return runner.run_until_caught_up(spark, df, "complete", "hourly_category_revenue_event_time",
+                                      revenue.RESULT_COLUMNS)
+
+
+def hourly_category_revenue_watermarked(spark: SparkSession, base: str) -> DataFrame:
+    """Bounded-state windows, each emitted once after the lateness allowance."""
+    df = revenue.hourly_revenue_watermarked(_message_stream(spark, base))
+    return runner.run_until_caught_up(spark, df, "append", "hourly_category_revenue_watermarked",
+                                      revenue.RESULT_COLUMNS)

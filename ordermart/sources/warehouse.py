@@ -67,20 +67,38 @@ class Warehouse:
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
+    def location(self, name: str) -> str:
+        """Folder of the current stored version of a table."""
+        if self._in_catalog(name):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(name)}").collect()
+            for r in rows:
+                if r[0] == "Location":
+                    return r[1]
+        return f"{self.root}/{_ident(name)}.parquet"
+
     def loads_path(self, name: str) -> str:
+        """Appended loads belong to the current version and start empty after a swap."""
+        if self._in_catalog(name):
+            return f"{self.location(name)}__loads"
         return f"{self.target}/{_ident(name)}__loads"
 
     # -- reads ---------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The current version of a table, including every appended load."""
+    def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
+        """The current version of a table, including every appended load.
+
+        ``exclude_load`` leaves out one load's rows, so that a retried load
+        sees the table as it was before its first attempt.
+        """
         if self._in_catalog(name):
             base = self.spark.table(self._qualified(name))
         else:
             base = read_table(self.spark, self.root, name)
         loads = self.loads_path(name)
         if path_exists(self.spark, loads):
-            appended = self.spark.read.parquet(loads).drop(LOAD_ID)
-            base = base.unionByName(appended, allowMissingColumns=False)
+            appended = self.spark.read.parquet(loads)
+            if exclude_load is not None:
+                appended = appended.where(F.col(LOAD_ID) != F.lit(exclude_load))
+            base = base.unionByName(appended.drop(LOAD_ID).select(*base.columns))
         return base
 
     def read_loads(self, name: str) -> DataFrame | None:
