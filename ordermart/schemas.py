@@ -133,3 +133,33 @@ USER_TEXT_LIMITS = {
     "phone": 50, "address_city": 100, "address_street": 255, "address_zipcode": 20,
 }
 CATEGORY_NAME_LIMIT = 100
+
+# Tables written only by loads (quarantines and the load audit).
+REJECTED_ORDER_EVENTS = T.StructType([
+    T.StructField("msg_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+ORDER_LOAD_AUDIT = T.StructType([
+    T.StructField("outcome", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+PRODUCT_FEED_REJECTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+USER_DOCS_REJECTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("username", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+TABLES.update({
+    "rejected_order_events": REJECTED_ORDER_EVENTS,
+    "order_load_audit": ORDER_LOAD_AUDIT,
+    "product_feed_rejects": PRODUCT_FEED_REJECTS,
+    "user_docs_rejects": USER_DOCS_REJECTS,
+})

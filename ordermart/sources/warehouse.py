@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.schemas import TABLES
 from ordermart.session import path_exists
@@ -93,20 +94,18 @@ class Warehouse:
             base = self.spark.table(self._qualified(name))
         else:
             base = read_table(self.spark, self.root, name)
-        loads = self.loads_path(name)
-        if path_exists(self.spark, loads):
-            appended = self.spark.read.parquet(loads)
-            if exclude_load is not None:
-                appended = appended.where(F.col(LOAD_ID) != F.lit(exclude_load))
-            base = base.unionByName(appended.drop(LOAD_ID).select(*base.columns))
-        return base
-
-    def read_loads(self, name: str) -> DataFrame | None:
-        """Only the appended loads of a table, with their ``load_id``."""
+        appended = self.read_loads(name)
+        if exclude_load is not None:
+            appended = appended.where(F.col(LOAD_ID) != F.lit(exclude_load))
+        return base.unionByName(appended.drop(LOAD_ID).select(*base.columns))
+
+    def read_loads(self, name: str) -> DataFrame:
+        """Only the appended loads of a table, with their ``load_id`` (maybe none)."""
+        schema = T.StructType(list(TABLES[name].fields) + [T.StructField(LOAD_ID, T.StringType())])
         loads = self.loads_path(name)
         if not path_exists(self.spark, loads):
-            return None
-        return self.spark.read.parquet(loads)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(loads)
 
     # -- writes --------------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> str:
