@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import bootstrap, dimensions, facts, orders, quality
-from ordermart.plans import marts, reports, views
+from ordermart.plans import marts, refresh, reports, views
 from ordermart.session import use_utc
 from ordermart.sources import topic
 from ordermart.sources.warehouse import read_table
@@ -286,3 +286,38 @@ def hourly_category_revenue_watermarked(spark: SparkSession, base: str) -> DataF
     df = revenue.hourly_revenue_watermarked(_message_stream(spark, base))
     return runner.run_until_caught_up(spark, df, "append", "hourly_category_revenue_watermarked",
                                       revenue.RESULT_COLUMNS)
+
+
+# -- refresh, reconciliation and approximate panels --------------------------------
+
+def refresh_marts(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
+    """Row counts of the rebuilt marts (all three, or the named ones)."""
+    built = refresh.build_marts(*_tables(spark, base, "fact_sales", "dim_product", "dim_user", "dim_date"),
+                                names=names)
+    return refresh.mart_counts(built)
+
+
+def mart_revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return refresh.mart_revenue_reconciliation(
+        *_tables(spark, base, "fact_sales", "dim_product", "dim_user", "dim_date"))
+
+
+def approx_daily_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    return refresh.approx_daily_distinct_counts(*_tables(spark, base, "fact_sales", "dim_date"))
+
+
+def approx_category_order_counts(spark: SparkSession, base: str) -> DataFrame:
+    return refresh.approx_category_order_counts(*_tables(spark, base, "fact_sales", "dim_product", "dim_category"))
+
+
+def operations_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The seven operations panels as (panel, position, row) from one pass."""
+    return refresh.operations_dashboard(*_tables(spark, base, "fact_sales", "dim_product", "dim_category"))
+
+
+def business_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Every business panel as (panel, position, row), from freshly built marts."""
+    fact, product, user, date = _tables(spark, base, "fact_sales", "dim_product", "dim_user", "dim_date")
+    built = refresh.build_marts(fact, product, user, date)
+    return refresh.business_dashboard(fact, user, built["customer_ltv"], built["product_performance"],
+                                      built["daily_sales"])

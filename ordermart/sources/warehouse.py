@@ -94,6 +94,8 @@ class Warehouse:
             base = self.spark.table(self._qualified(name))
         else:
             base = read_table(self.spark, self.root, name)
+        if name not in TABLES or not path_exists(self.spark, self.loads_path(name)):
+            return base
         appended = self.read_loads(name)
         if exclude_load is not None:
             appended = appended.where(F.col(LOAD_ID) != F.lit(exclude_load))
