@@ -14,7 +14,7 @@ when a name repeats, the last value wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -53,37 +53,41 @@ def parsed_payload(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def payload_columns(payload: Column, parsed: Column) -> dict[str, Column]:
-    """Typed order-line columns from a payload and its ``parsed_payload``.
+def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add the typed order-line columns of a payload column to ``df``.
 
-    ``parse_ok`` is true when the payload is one JSON object.  When it is
-    false every field is null.  ``event_seconds`` is the exact epoch-seconds
-    value as DECIMAL(38,18); ``event_time`` is that instant with digits below
-    the microsecond dropped.
+    ``parse_ok`` is true when the payload is one JSON object; when it is false
+    every field is null.  ``event_time`` is the timestamp's instant with digits
+    below the microsecond dropped.  The work is staged so that the JSON parse,
+    the object check and the exact timestamp are each computed once per row.
     """
-    text = F.coalesce(payload, F.lit(""))
-    braces = (F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
-              & F.regexp_like(text, F.lit(r"\}[ \t\r\n]*$")))
+    raw = F.col(payload)
+    j = F.col("_j")
+    staged = df.withColumn("_j", parsed_payload(raw))
+    trimmed = F.btrim(raw, F.lit(" \t\r\n"))
+    braces = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
     # A record Spark flags as corrupt is either not JSON at all or an object
     # with a mistyped field; only the latter passes a strict JSON parse.
-    parse_ok = (parsed.isNotNull() & braces
-                & (parsed[CORRUPT].isNull() | F.try_parse_json(payload).isNotNull()))
+    parse_ok = j.isNotNull() & braces & (j[CORRUPT].isNull() | F.try_parse_json(raw).isNotNull())
+    ts_v = j["timestamp"]
+    staged = (staged.withColumn("parse_ok", parse_ok)
+              .withColumn("_ts", F.when(F.col("parse_ok") & _is_json_number(ts_v),
+                                        F.try_variant_get(ts_v, "$", "decimal(38,18)"))))
 
     def when_ok(c: Column) -> Column:
-        return F.when(parse_ok, c)
-
-    title_v, category_v = parsed["product_title"], parsed["category"]
-    price_v, ts_v = parsed["price"], parsed["timestamp"]
-    event_seconds = F.when(_is_json_number(ts_v), F.try_variant_get(ts_v, "$", "decimal(38,18)"))
-    return {
-        "parse_ok": parse_ok,
-        "order_id": when_ok(parsed["order_id"]),
-        "user_id": when_ok(parsed["user_id"]),
-        "product_id": when_ok(parsed["product_id"]),
-        "product_title": when_ok(F.when(_is_json_string(title_v), F.variant_get(title_v, "$", "string"))),
-        "category": when_ok(F.when(_is_json_string(category_v), F.variant_get(category_v, "$", "string"))),
-        "price": when_ok(F.when(_is_json_number(price_v), F.try_variant_get(price_v, "$", "double"))),
-        "quantity": when_ok(parsed["quantity"]),
-        "event_seconds": when_ok(event_seconds),
-        "event_time": when_ok(F.timestamp_micros(epoch_micros(event_seconds))),
-    }
+        return F.when(F.col("parse_ok"), c)
+
+    def text(v: Column) -> Column:
+        return when_ok(F.when(_is_json_string(v), F.variant_get(v, "$", "string")))
+
+    price_v = j["price"]
+    return (staged.select(
+        *[F.col(c) for c in df.columns], "parse_ok",
+        when_ok(j["order_id"]).alias("order_id"),
+        when_ok(j["user_id"]).alias("user_id"),
+        when_ok(j["product_id"]).alias("product_id"),
+        text(j["product_title"]).alias("product_title"),
+        text(j["category"]).alias("category"),
+        when_ok(F.when(_is_json_number(price_v), F.try_variant_get(price_v, "$", "double"))).alias("price"),
+        when_ok(j["quantity"]).alias("quantity"),
+        F.timestamp_micros(epoch_micros(F.col("_ts"))).alias("event_time")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.payload import parsed_payload, payload_columns
+from ordermart.functions.payload import parse_payloads
 
 POSITION = ["msg_partition", "msg_offset", "msg_time"]
 PARSED_FIELDS = ["parse_ok", "order_id", "user_id", "product_id", "product_title", "category",
@@ -14,14 +14,25 @@ COMPLETE_FIELDS = ["order_id", "user_id", "product_id", "product_title", "catego
                    "quantity", "event_time"]
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Topic position, raw payload and typed fields of every record (repeats kept).
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that yields fewer tasks than the cluster has cores.
 
-    Adds ``event_seconds`` (exact epoch seconds) beside ``event_time``.
+    JSON parsing is CPU-bound; a scan of a few large row groups would
+    otherwise parse on a few cores.  Scans that already have enough
+    partitions (the normal case for a large table) are left untouched, and
+    streams keep the partitioning of their source.
     """
-    parsed = messages.select(*POSITION, "payload", parsed_payload(F.col("payload")).alias("_j"))
-    cols = payload_columns(F.col("payload"), F.col("_j"))
-    return parsed.select(*POSITION, "payload", *[c.alias(n) for n, c in cols.items()])
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Topic position, raw payload and typed fields of every record (repeats kept)."""
+    return parse_payloads(spread(messages).select(*POSITION, "payload"))
 
 
 def parse_order_messages(messages: DataFrame) -> DataFrame:
