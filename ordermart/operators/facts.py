@@ -119,16 +119,16 @@ def load_facts(messages: DataFrame, fact: DataFrame, dim_product: DataFrame, dim
     valid = classified.where(F.col("reason").isNull())
     arrival = ["msg_time", "msg_partition", "msg_offset"]
 
-    keyed = valid.where(F.col("product_id").isNotNull())
-    first = (keyed.groupBy("order_id", "product_id")
+    # One aggregation serves both kinds of line: a pair groups all its
+    # messages, while a line without a product id is its own group (keyed by
+    # its unique topic position) and never matches a stored pair.
+    solo = F.when(F.col("product_id").isNull(), F.struct("msg_partition", "msg_offset"))
+    first = (valid.groupBy("order_id", "product_id", solo.alias("_solo"))
              .agg(F.min(F.struct(*arrival, *_CARRIED)).alias("w"), F.count(F.lit(1)).alias("copies")))
     pairs = stored_pairs(fact) if history_pairs is None else history_pairs
     new_first = first.join(pairs, ["order_id", "product_id"], "left_anti")
-    winners = new_first.select("order_id", "product_id", *[F.col(f"w.{c}").alias(c)
-                                                            for c in arrival + _CARRIED])
-    unkeyed = valid.where(F.col("product_id").isNull()).select(
-        "order_id", "product_id", *arrival, *_CARRIED)
-    loaded = winners.unionByName(unkeyed)
+    loaded = new_first.select("order_id", "product_id", *[F.col(f"w.{c}").alias(c)
+                                                           for c in arrival + _CARRIED])
 
     base = F.coalesce(fact.agg(F.max("sale_id")).scalar(), F.lit(0))
     loaded = with_sequence(loaded, "sale_id", base, group="msg_partition", position="msg_offset")
