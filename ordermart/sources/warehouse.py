@@ -109,6 +109,32 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(loads)
 
+    # -- catalog ---------------------------------------------------------------
+    def create_tables(self, names: tuple[str, ...] = ("dim_product", "dim_user", "dim_date",
+                                                     "dim_category", "fact_sales")) -> None:
+        """Create empty catalog tables with the declared schemas where absent."""
+        for name in names:
+            if self._in_catalog(name):
+                continue
+            empty = self.spark.createDataFrame([], TABLES[name])
+            self.replace(name, empty)
+
+    def register_views(self) -> list[str]:
+        """Expose the staging view and summary views to SQL under their names."""
+        from ordermart.plans import marts, views
+
+        fact, product = self.read("fact_sales"), self.read("dim_product")
+        user, date = self.read("dim_user"), self.read("dim_date")
+        registered = {
+            "stg_sales": marts.stg_sales(fact, product, user, date),
+            "vw_sales_by_category": views.sales_by_category(fact, product),
+            "vw_sales_by_date": views.sales_by_date(fact, date),
+            "vw_top_products": views.top_products_view(fact, product),
+        }
+        for name, df in registered.items():
+            df.createOrReplaceTempView(name)
+        return sorted(registered)
+
     # -- writes --------------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``name`` and swap it in atomically."""
