@@ -84,12 +84,10 @@ class FactLoad:
             F.count(F.lit(1)).alias("received"),
             F.count("reason").alias("rejected"),
             F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid"))
-        inserted = self.facts.agg(F.count(F.lit(1)).alias("inserted"))
-        users = inferred_users.agg(F.count(F.lit(1)).alias("users_inferred"))
-        # Three one-row aggregates side by side: a join on a constant key.
-        row = (counts.withColumn("_k", F.lit(0))
-               .join(inserted.withColumn("_k", F.lit(0)), "_k")
-               .join(users.withColumn("_k", F.lit(0)), "_k"))
+        inserted = self.facts.agg(F.count(F.lit(1))).scalar()
+        users = inferred_users.agg(F.count(F.lit(1))).scalar()
+        row = counts.select("received", "rejected", "valid", inserted.alias("inserted"),
+                            users.alias("users_inferred"))
         return row.select(F.explode(F.array(
             *[F.struct(F.lit(o).alias("outcome"), c.cast("long").alias("rows")) for o, c in [
                 ("received", F.col("received")),
