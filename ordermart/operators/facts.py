@@ -104,13 +104,15 @@ def stored_pairs(fact: DataFrame) -> DataFrame:
 
 
 def load_facts(messages: DataFrame, fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
-               load_time: Column | None = None, history_pairs: DataFrame | None = None) -> FactLoad:
+               load_time: Column | None = None, history_pairs: DataFrame | None = None,
+               sale_id_base: Column | None = None) -> FactLoad:
     """Classify messages and build the sales lines they add to ``fact``.
 
     ``history_pairs`` may replace the stored pairs the load is checked against
     (the streaming loader passes a copy already cut down to its batch's keys).
-    New ``sale_id`` values continue after the largest stored one, numbered in
-    topic order (partition, offset).
+    New ``sale_id`` values continue after the largest stored one (or after
+    ``sale_id_base`` when the caller already knows it), numbered in topic
+    order (partition, offset).
     """
     load_time = F.current_timestamp() if load_time is None else load_time
     classified = classify_messages(messages, dim_product, dim_date)
@@ -128,7 +130,9 @@ def load_facts(messages: DataFrame, fact: DataFrame, dim_product: DataFrame, dim
     loaded = new_first.select("order_id", "product_id", *[F.col(f"w.{c}").alias(c)
                                                            for c in arrival + _CARRIED])
 
-    base = F.coalesce(fact.agg(F.max("sale_id")).scalar(), F.lit(0))
+    if sale_id_base is None:
+        sale_id_base = fact.agg(F.max("sale_id")).scalar()
+    base = F.coalesce(sale_id_base, F.lit(0)).cast("long")
     loaded = with_sequence(loaded, "sale_id", base, group="msg_partition", position="msg_offset")
     facts = loaded.select("sale_id", "order_id", "user_id", "product_id", "date_id", "quantity",
                           "unit_price", "revenue", load_time.alias("created_at"))

@@ -16,10 +16,13 @@ again.  The source offsets in the checkpoint make sure no message is skipped.
 One loader writes to a warehouse at a time.
 
 Checking the batch's (order_id, product_id) pairs against all stored facts
-would shuffle the whole fact history on every micro-batch.  When the batch
-holds at most ``broadcast_pairs`` pairs (a count taken on the batch itself),
-the stored pairs are first semi-joined with the broadcast batch pairs, so
-only matching history rows move.
+would shuffle the whole fact history on every micro-batch.  Instead the
+stored facts are first cut to the batch's order-id range (a literal filter
+that Parquet row-group statistics turn into skipped reads; loads write their
+facts sorted by order id), and when the batch holds at most
+``broadcast_pairs`` pairs (counted on the batch itself) the remaining stored
+pairs are semi-joined with the broadcast batch pairs, so only matching
+history rows move.
 """
 
 from __future__ import annotations
@@ -46,6 +49,7 @@ class FactLoader:
         self.warehouse = warehouse
         self.stream_name = stream_name
         self.broadcast_pairs = broadcast_pairs
+        self._max_sale_id: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.load(batch, f"{self.stream_name}-{batch_id}")
@@ -65,13 +69,21 @@ class FactLoader:
             wh.append_load("dim_user", new_users, load_id)
 
             history = self._history_pairs(messages, fact, product, date)
-            load = facts.load_facts(messages, fact, product, date, load_time, history_pairs=history)
-            wh.append_load("fact_sales", load.facts, load_id)
+            if self._max_sale_id is None:
+                # Scanned once per loader; later batches carry it forward.
+                self._max_sale_id = fact.agg(F.max("sale_id")).first()[0] or 0
+            load = facts.load_facts(messages, fact, product, date, load_time, history_pairs=history,
+                                    sale_id_base=F.lit(self._max_sale_id))
+            # Sorted by order id inside each file, so the next loads' range
+            # filters skip most row groups of this one.
+            wh.append_load("fact_sales", load.facts.sortWithinPartitions("order_id"), load_id)
             wh.append_load("rejected_order_events", load.rejects(), load_id)
             # The audit counts what this load actually stored.
             written = facts.FactLoad(classified=load.classified, facts=self._own_rows("fact_sales", load_id),
                                      first_of_pairs=load.first_of_pairs)
             wh.append_load("order_load_audit", written.audit(self._own_rows("dim_user", load_id)), load_id)
+            newest = self._own_rows("fact_sales", load_id).agg(F.max("sale_id")).first()[0]
+            self._max_sale_id = max(self._max_sale_id, newest or 0)
         finally:
             messages.unpersist()
         return spark.read.parquet(wh.loads_path("order_load_audit")).where(F.col("load_id") == load_id)
@@ -82,11 +94,17 @@ class FactLoader:
 
     def _history_pairs(self, messages: DataFrame, fact: DataFrame, product: DataFrame,
                        date: DataFrame) -> DataFrame:
-        stored = facts.stored_pairs(fact)
         batch_pairs = (facts.classify_messages(messages, product, date)
                        .where(F.col("reason").isNull() & F.col("product_id").isNotNull())
                        .select("order_id", "product_id").distinct())
-        if batch_pairs.count() <= self.broadcast_pairs:
+        stats = batch_pairs.agg(F.count(F.lit(1)).alias("n"), F.min("order_id").alias("lo"),
+                                F.max("order_id").alias("hi")).first()
+        if stats.n == 0:
+            return facts.stored_pairs(fact).limit(0)
+        # A literal range on order_id reaches the Parquet scan, so row groups
+        # whose order ids lie outside the batch's range are skipped.
+        stored = facts.stored_pairs(fact.where(F.col("order_id").between(stats.lo, stats.hi)))
+        if stats.n <= self.broadcast_pairs:
             return stored.join(F.broadcast(batch_pairs), ["order_id", "product_id"], "left_semi")
         return stored
 
