@@ -265,7 +265,8 @@ def bootstrap_dimensions(spark: SparkSession, base: str) -> DataFrame:
 
 def _message_stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return topic.read_order_stream_files(spark, f"{base.rstrip('/')}/order_messages.parquet")
+    return topic.read_order_stream_files(spark, f"{base.rstrip('/')}/order_messages.parquet",
+                                         min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def hourly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
