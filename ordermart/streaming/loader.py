@@ -30,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -121,3 +121,16 @@ def audit_totals(warehouse: Warehouse) -> DataFrame:
     """The sum of every load's audit records, one row per outcome."""
     audit = warehouse.read_loads("order_load_audit")
     return audit.groupBy("outcome").agg(F.sum("rows").cast("long").alias("rows"))
+
+
+def load_progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Per micro-batch: input rows, rows per second and duration, from the query's progress.
+
+    The progress records are kept by Spark for the last batches of a running
+    query (one small record each), so this is a short table.
+    """
+    rows = [(p["batchId"], p["numInputRows"], float(p.get("processedRowsPerSecond") or 0.0),
+             int(p["durationMs"].get("triggerExecution", 0)), p["timestamp"])
+            for p in query.recentProgress]
+    return spark.createDataFrame(
+        rows, "batch_id long, input_rows long, rows_per_second double, duration_ms long, started string")
