@@ -196,14 +196,16 @@ def infer_missing_users(spark: SparkSession, base: str) -> DataFrame:
 
 def order_load_audit(spark: SparkSession, base: str) -> DataFrame:
     load = _fact_load(spark, base)
-    return load.audit(infer_missing_users(spark, base))
+    (dim_user,) = _tables(spark, base, "dim_user")
+    return load.audit(facts.missing_users(load.classified, dim_user))
 
 
 def top_customers_after_load(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Ten most valuable customers over stored history plus a fresh topic load."""
     fact, dim_user = _tables(spark, base, "fact_sales", "dim_user")
-    new_facts = load_order_facts(spark, base)
-    new_users = facts.with_timestamps(infer_missing_users(spark, base))
+    load = _fact_load(spark, base)
+    new_facts = load.facts
+    new_users = facts.with_timestamps(facts.missing_users(load.classified, dim_user))
     ltv = marts.customer_ltv(fact.unionByName(new_facts), dim_user.unionByName(new_users))
     return (reports.ltv_leaders(ltv, n)
             .select("user_id", "username", "email", "lifetime_orders", "lifetime_value",

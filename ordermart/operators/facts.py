@@ -146,7 +146,11 @@ def infer_missing_users(messages: DataFrame, dim_user: DataFrame) -> DataFrame:
     it, so the placeholder is created anyway (as the user would be once a
     real profile arrives).
     """
-    parsed = parse_messages(messages)
+    return missing_users(parse_messages(messages), dim_user)
+
+
+def missing_users(parsed: DataFrame, dim_user: DataFrame) -> DataFrame:
+    """``infer_missing_users`` over messages already parsed (or classified)."""
     ids = (parsed.where(F.col("parse_ok") & F.col("user_id").isNotNull())
            .select("user_id").distinct())
     missing = ids.join(dim_user.select("user_id"), "user_id", "left_anti")
