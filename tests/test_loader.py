@@ -66,3 +66,16 @@ def test_stream_load_equals_one_shot_load(spark, data_root, workdir):
     assert wh.read("fact_sales").count() == before
     assert {r.outcome: r.rows for r in audit_totals(wh).collect()} == one_shot
     assert audit.where(F.col("outcome") == "received").first().rows == batch.count()
+
+
+def test_reloading_keyed_lines_adds_nothing(spark, data_root, workdir):
+    folder = f"{data_root}/odd"
+    wh = Warehouse(spark, folder, target=os.path.join(workdir, "warehouse"))
+    messages = spark.read.parquet(f"{folder}/order_messages.parquet")
+    first = {r.outcome: r.rows for r in FactLoader(wh).load(messages, "first").collect()}
+    again = {r.outcome: r.rows for r in FactLoader(wh).load(messages, "again").collect()}
+    productless = (wh.read_loads("fact_sales").where("load_id = 'first' AND product_id IS NULL").count())
+    assert again["inserted"] == productless
+    assert again["rejected"] == first["rejected"]
+    assert again["users_inferred"] == 0
+    assert again["duplicate"] == first["inserted"] + first["duplicate"] - productless
