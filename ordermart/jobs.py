@@ -324,3 +324,8 @@ def business_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     built = refresh.build_marts(fact, product, user, date)
     return refresh.business_dashboard(fact, user, built["customer_ltv"], built["product_performance"],
                                       built["daily_sales"])
+
+
+def late_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Complete order lines per event day and category that arrive after the 2-hour allowance."""
+    return revenue.late_order_lines(*_tables(spark, base, "order_messages"))
