@@ -329,3 +329,8 @@ def business_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 def late_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Complete order lines per event day and category that arrive after the 2-hour allowance."""
     return revenue.late_order_lines(*_tables(spark, base, "order_messages"))
+
+
+def price_vs_list_price(spark: SparkSession, base: str) -> DataFrame:
+    """Per stored product: sale prices against the dimension's list price."""
+    return views.price_vs_list_price(*_tables(spark, base, "fact_sales", "dim_product"))

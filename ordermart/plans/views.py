@@ -46,3 +46,30 @@ def top_products_view(fact: DataFrame, dim_product: DataFrame, n: int = TOP_PROD
                     "quantity_sold", "total_revenue")
             .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("product_id"))
             .limit(n))
+
+
+def price_vs_list_price(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per stored product: lines sold, mean sale price, and lines sold below or above list price.
+
+    Sale prices come from the order lines as the customer saw them, while the
+    dimension holds the latest list price; the gap shows stale catalogue
+    prices and discounts.  Lines are first counted per (product, sale price),
+    a small set, and only that is joined to the dimension.
+    """
+    by_price = (fact.where(F.col("product_id").isNotNull())
+                .groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n")))
+    product = dim_product.select("product_id", "product_title", F.col("price").alias("list_price"))
+    below = F.when(F.col("unit_price") < F.col("list_price"), F.col("n")).otherwise(F.lit(0))
+    above = F.when(F.col("unit_price") > F.col("list_price"), F.col("n")).otherwise(F.lit(0))
+    return (by_price.join(product, "product_id", "inner")
+            .groupBy("product_id", "product_title", "list_price")
+            .agg(F.sum("n").cast("long").alias("lines"),
+                 F.sum(F.col("unit_price") * F.col("n")).alias("_price_sum"),
+                 F.min("unit_price").alias("min_unit_price"),
+                 F.max("unit_price").alias("max_unit_price"),
+                 F.sum(below).cast("long").alias("below_list_lines"),
+                 F.sum(above).cast("long").alias("above_list_lines"))
+            .select("product_id", "product_title", "list_price", "lines",
+                    line_mean(F.col("_price_sum"), F.col("lines")).alias("avg_unit_price"),
+                    "min_unit_price", "max_unit_price", "below_list_lines", "above_list_lines")
+            .orderBy("product_id"))

@@ -19,6 +19,7 @@ BATCH_QUERIES = [
     "quarantine_user_docs", "upsert_dim_product", "upsert_dim_user", "add_new_categories",
     "bootstrap_dimensions", "refresh_marts", "mart_revenue_reconciliation", "approx_daily_distinct_counts",
     "approx_category_order_counts", "operations_dashboard_refresh", "business_dashboard_refresh",
+    "late_order_lines", "price_vs_list_price",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
