@@ -9,9 +9,10 @@ their output beside it:
   ``ALTER TABLE ... SET LOCATION``.  Readers of the catalog table see the old
   or the new version, never a partial one.
 * ``append_load`` adds rows of one load (facts, rejects, audit records) in a
-  partition named by the load identifier.  Writing the same load again
-  overwrites only that partition, so a retried micro-batch never adds rows
-  twice.  ``read`` returns the stored table plus every appended load.
+  partition named by the load identifier, once: a retried micro-batch finds
+  its partition already committed and skips the write, so rows are never
+  added twice and nothing stored is ever overwritten.  ``read`` returns the
+  stored table plus every appended load.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def _load_ident(load_id: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
+        raise ValueError(f"not a load identifier: {load_id!r}")
+    return load_id
+
+
 def _ident(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a table name: {name!r}")
@@ -148,10 +155,18 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{version}'")
         return version
 
-    def append_load(self, name: str, df: DataFrame, load_id: str) -> None:
-        """Add one load's rows; rewriting the same ``load_id`` replaces them."""
-        out = df.withColumn(LOAD_ID, F.lit(load_id))
-        (out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_ID)
-            .parquet(self.loads_path(name)))
+    def has_load(self, name: str, load_id: str) -> bool:
+        return path_exists(self.spark, f"{self.loads_path(name)}/{LOAD_ID}={_load_ident(load_id)}")
+
+    def append_load(self, name: str, df: DataFrame, load_id: str) -> bool:
+        """Add one load's rows once; returns False when that load is already stored.
+
+        A load's partition appears when its write job commits, so a retried
+        load finds it and skips the write instead of adding the rows again;
+        nothing already stored is ever replaced or removed.
+        """
+        if self.has_load(name, load_id):
+            return False
+        out = df.withColumn(LOAD_ID, F.lit(_load_ident(load_id)))
+        out.write.mode("append").partitionBy(LOAD_ID).parquet(self.loads_path(name))
+        return True

@@ -8,11 +8,11 @@ Each micro-batch is one load with identifier ``<stream>-<batch id>``:
 3. rejected messages go to ``rejected_order_events`` with their reason;
 4. one audit record per outcome goes to ``order_load_audit``.
 
-Every write lands in the partition of the load's identifier and overwrites
-it, and the load reads the warehouse *without* its own partition.  A replayed
-micro-batch (after a failure, or a restart from the checkpoint) therefore
-recomputes exactly the same rows and replaces them instead of adding them
-again.  The source offsets in the checkpoint make sure no message is skipped.
+Every write lands in the partition of the load's identifier, once, and the
+load reads the warehouse *without* its own partition.  A replayed micro-batch
+(after a failure, or a restart from the checkpoint) finds the partitions its
+earlier attempt committed and skips them, writes only what is missing, and
+never adds a row twice.  The source offsets in the checkpoint make sure no message is skipped.
 One loader writes to a warehouse at a time.
 
 Checking the batch's (order_id, product_id) pairs against all stored facts
