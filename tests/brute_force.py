@@ -52,7 +52,10 @@ def parse(payload):
         d = Decimal(ts) if not isinstance(ts, float) else Decimal(repr(ts))
         micros = int((d * 1_000_000).to_integral_value(rounding="ROUND_DOWN"))
         event_time = EPOCH + dt.timedelta(microseconds=micros)
-    text = lambda k: obj.get(k) if isinstance(obj.get(k), str) else None
+
+    def text(k):
+        return obj.get(k) if isinstance(obj.get(k), str) else None
+
     return {
         "order_id": _int(obj.get("order_id"), I64),
         "user_id": _int(obj.get("user_id"), I64),
