@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.calendar import whole_days_between
 from ordermart.functions.money import line_mean, rounded_ratio
-from ordermart.functions.ranking import rank_desc
+from ordermart.functions.ranking import ranks_desc
 
 FACT_COLUMNS = ["sale_id", "order_id", "user_id", "product_id", "date_id", "quantity",
                 "unit_price", "revenue", "created_at"]
@@ -132,8 +132,7 @@ def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
             .withColumn("avg_sale_price", line_mean(F.col("_price_sum"), F.col("_price_n")))
             .drop("_price_sum", "_price_n"))
     grand_total = per_product.agg(F.sum("total_revenue")).scalar()
-    rows = rank_desc(rows, "total_revenue", "revenue_rank")
-    rows = rank_desc(rows, "total_revenue", "category_rank", partition_by=["category"])
+    rows = ranks_desc(rows, "total_revenue", {"revenue_rank": [], "category_rank": ["category"]})
     return (rows.withColumn("pct_of_total_revenue", percent_of(F.col("total_revenue"), grand_total))
             .select("product_id", "product_title", "category", "times_ordered", "total_units_sold",
                     "total_revenue", "avg_sale_price", "revenue_rank", "category_rank",
