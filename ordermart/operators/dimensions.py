@@ -138,7 +138,7 @@ def upsert_dim_user(dim_user: DataFrame, docs: DataFrame, load_time: Column | No
     """Upsert user documents.
 
     Valid documents are ordered per user by ``fetched_at``, ties by email then
-    username.  A user already in the dimension takes only username and email
+    username (nulls last).  A user already in the dimension takes only username and email
     from the last document (a null included) and keeps everything else, so a
     placeholder keeps its first name 'User'.  A new user takes username and
     email from the last document and every other attribute from the first.
@@ -146,11 +146,15 @@ def upsert_dim_user(dim_user: DataFrame, docs: DataFrame, load_time: Column | No
     now = _now(load_time)
     flat = flatten_user_docs(docs)
     valid = flat.where(user_doc_reason(flat).isNull())
-    order = ["fetched_at", "email", "username"]
+    # Ascending order with nulls last, as SQL orders by default: a null email
+    # or username sorts after every value.
+    order = [F.col("fetched_at"),
+             F.col("email").isNull().alias("_email_null"), F.col("email"),
+             F.col("username").isNull().alias("_username_null"), F.col("username")]
     rest = [c for c in USER_ATTRIBUTES if c not in ("email", "username")]
     per_user = valid.groupBy("user_id").agg(
         F.max(F.struct(*order)).alias("last"),
-        F.min(F.struct(*order, *rest)).alias("first"))
+        F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("first"))
     incoming = per_user.select(
         "user_id",
         *[F.col(f"last.{c}").alias(c) for c in USER_UPDATE_COLUMNS],

@@ -91,7 +91,7 @@ def test_upsert_dim_user(spark, data_root, tables):
         docs.setdefault(r["user_id"], []).append(r)
 
     def order(d):
-        return (d["fetched_at"], d["email"] is not None, d["email"] or "", d["username"] is not None,
+        return (d["fetched_at"], d["email"] is None, d["email"] or "", d["username"] is None,
                 d["username"] or "")
 
     got = {r.user_id: r for r in jobs.upsert_dim_user(spark, folder).collect()}
