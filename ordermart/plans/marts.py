@@ -107,7 +107,7 @@ def customer_ltv(fact: DataFrame, dim_user: DataFrame) -> DataFrame:
             .select("user_id", "username", "email", "lifetime_orders", "lifetime_value",
                     "avg_order_value", "total_items_purchased", "first_order_date",
                     "last_order_date", "customer_tenure_days", "customer_segment")
-            .orderBy(F.col("lifetime_value").desc_nulls_first(), F.col("user_id").asc_nulls_first()))
+            .orderBy(F.col("lifetime_value").desc_nulls_first(), F.col("user_id").asc_nulls_last()))
 
 
 def percent_of(part, whole):
@@ -137,4 +137,4 @@ def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
             .select("product_id", "product_title", "category", "times_ordered", "total_units_sold",
                     "total_revenue", "avg_sale_price", "revenue_rank", "category_rank",
                     "pct_of_total_revenue")
-            .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("product_id").asc_nulls_first()))
+            .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("product_id").asc_nulls_last()))

@@ -115,7 +115,7 @@ def top_customers_from_star(fact: DataFrame, dim_user: DataFrame, dim_date: Data
 
 def _top_by_value(ltv: DataFrame, n: int) -> DataFrame:
     return ltv.orderBy(F.col("lifetime_value").desc_nulls_first(),
-                       F.col("user_id").asc_nulls_first()).limit(n)
+                       F.col("user_id").asc_nulls_last()).limit(n)
 
 
 def customer_segments(ltv: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def category_performance(perf: DataFrame) -> DataFrame:
 
 
 def product_rankings(perf: DataFrame, n: int = 15) -> DataFrame:
-    return (perf.orderBy(F.col("revenue_rank").asc_nulls_last(), F.col("product_id").asc_nulls_first())
+    return (perf.orderBy(F.col("revenue_rank").asc_nulls_last(), F.col("product_id").asc_nulls_last())
             .limit(n)
             .select("product_title", "category", "total_revenue", "total_units_sold",
                     "revenue_rank", "category_rank", "pct_of_total_revenue"))
