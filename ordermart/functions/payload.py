@@ -81,8 +81,8 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         return when_ok(F.when(_is_json_string(v), F.variant_get(v, "$", "string")))
 
     price_v = j["price"]
-    return (staged.select(
-        *[F.col(c) for c in df.columns], "parse_ok",
+    fields = F.struct(
+        F.col("parse_ok"),
         when_ok(j["order_id"]).alias("order_id"),
         when_ok(j["user_id"]).alias("user_id"),
         when_ok(j["product_id"]).alias("product_id"),
@@ -90,4 +90,9 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         text(j["category"]).alias("category"),
         when_ok(F.when(_is_json_number(price_v), F.try_variant_get(price_v, "$", "double"))).alias("price"),
         when_ok(j["quantity"]).alias("quantity"),
-        F.timestamp_micros(epoch_micros(F.col("_ts"))).alias("event_time")))
+        F.timestamp_micros(epoch_micros(F.col("_ts"))).alias("event_time"))
+    # The typed fields come out of a generator (one row in, one row out).
+    # Filters on them therefore stay above it: the optimizer cannot push a
+    # predicate such as "order_id is not null" below the parse, where it
+    # would re-parse the payload once per predicate.
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(fields)))
