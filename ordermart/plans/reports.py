@@ -46,9 +46,15 @@ def _snowflake_lines(fact: DataFrame, dim_product: DataFrame, dim_category: Data
 
 
 def revenue_by_category(fact: DataFrame, dim_product: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Revenue per stored category through the product snowflake, highest first."""
-    return (_snowflake_lines(fact, dim_product, dim_category)
-            .groupBy("category_name").agg(F.sum("revenue").alias("revenue"))
+    """Revenue per stored category through the product snowflake, highest first.
+
+    Revenue is summed per product first, so only one row per product meets
+    the product and category joins.
+    """
+    per_product = (fact.where(F.col("product_id").isNotNull())
+                   .groupBy("product_id").agg(F.sum("revenue").alias("r")))
+    return (_snowflake_lines(per_product, dim_product, dim_category)
+            .groupBy("category_name").agg(F.sum("r").cast("decimal(22,2)").alias("revenue"))
             .orderBy(F.col("revenue").desc_nulls_first(), F.col("category_name")))
 
 
@@ -93,9 +99,9 @@ def top_customers_from_star(fact: DataFrame, dim_user: DataFrame, dim_date: Data
                             n: int = 10) -> DataFrame:
     """Top customers by value from the star schema; first/last order as event dates."""
     date = F.broadcast(dim_date.select("date_id", "full_date"))
-    user_keys = dim_user.select("user_id")
-    lines = (fact.join(date, "date_id", "inner")
-             .join(user_keys, "user_id", "left_semi"))
+    # Aggregating per user before the user join gives the same rows (each
+    # user's figures depend only on its own lines) without a fact-sized join.
+    lines = fact.where(F.col("user_id").isNotNull()).join(date, "date_id", "inner")
     per_user = (lines.groupBy("user_id")
                 .agg(F.countDistinct("order_id").alias("lifetime_orders"),
                      F.sum("revenue").alias("lifetime_value"),
