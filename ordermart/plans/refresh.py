@@ -74,33 +74,47 @@ def mart_revenue_reconciliation(fact: DataFrame, dim_product: DataFrame, dim_use
 
 # -- approximate distinct counts --------------------------------------------------
 
-# Relative standard deviation of the HyperLogLog++ sketches (about 1%).
-APPROX_RSD = 0.01
+def approx_daily_distinct_counts(fact: DataFrame, dim_date: DataFrame,
+                                 lg_k: int | None = None) -> DataFrame:
+    """Daily distinct orders and customers from mergeable HLL sketches.
 
-
-def approx_daily_distinct_counts(fact: DataFrame, dim_date: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Daily distinct orders and customers estimated with HyperLogLog++ sketches.
-
-    Sketches merge map-side, so a day (or a customer) holding a large share of
-    the lines costs no more than any other.
+    Sketches are built per date key (combined map-side, so a hot day or
+    customer costs no more than any other) and merged per calendar day;
+    lines whose date key has no calendar row merge into one null day.
     """
+    lg_k = SKETCH_LG_K if lg_k is None else lg_k
+    per_key = (marts.loaded_lines(fact).groupBy("date_id")
+               .agg(F.hll_sketch_agg("order_id", lg_k).alias("orders"),
+                    F.hll_sketch_agg("user_id", lg_k).alias("customers")))
     date = F.broadcast(dim_date.select("date_id", "full_date", "year", "month", "quarter"))
-    lines = marts.loaded_lines(fact).join(date, "date_id", "left")
-    return (lines.groupBy("full_date", "year", "month", "quarter")
-            .agg(F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_customers"))
+    return (per_key.join(date, "date_id", "left")
+            .groupBy("full_date", "year", "month", "quarter")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+                 F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"))
             .orderBy(F.col("full_date").desc_nulls_first()))
 
 
+# log2 of the HLL sketch size for mergeable sketches (about 0.8% relative error).
+SKETCH_LG_K = 14
+
+
 def approx_category_order_counts(fact: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
-                                 rsd: float = APPROX_RSD) -> DataFrame:
-    """Distinct orders per stored category estimated with HyperLogLog++ sketches."""
+                                 lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct orders per stored category from mergeable HLL sketches.
+
+    One sketch of order ids is built per product (combined map-side), only
+    those sketches meet the product and category joins, and each category's
+    sketches are merged.  The sketches could equally be stored per product and
+    day and merged later, so the panel never rescans old lines.
+    """
+    per_product = (fact.where(F.col("product_id").isNotNull()).groupBy("product_id")
+                   .agg(F.hll_sketch_agg("order_id", lg_k).alias("sketch")))
     product = dim_product.select("product_id", "category")
     category = F.broadcast(dim_category.select("category_name"))
-    lines = (fact.join(product, "product_id", "inner")
-             .join(category, F.col("category") == F.col("category_name"), "inner"))
-    return (lines.groupBy("category_name")
-            .agg(F.approx_count_distinct("order_id", rsd).alias("approx_order_count"))
+    sketches = (per_product.join(product, "product_id", "inner")
+                .join(category, F.col("category") == F.col("category_name"), "inner"))
+    return (sketches.groupBy("category_name")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_order_count"))
             .orderBy(F.col("approx_order_count").desc(), "category_name"))
 
 
