@@ -45,7 +45,14 @@ def epoch_micros(seconds: Column) -> Column:
     fraction = (magnitude - whole).cast("decimal(19,18)")
     frac_micros = F.floor(fraction * F.lit(1_000_000).cast("decimal(7,0)"))
     micros = whole.cast("decimal(38,0)") * F.lit(1_000_000).cast("decimal(7,0)") + frac_micros
-    return (F.signum(seconds).cast("decimal(1,0)") * micros).try_cast("long")
+    signed = (F.signum(seconds).cast("decimal(1,0)") * micros).try_cast("long")
+    # Only instants from year 1 to year 9999 are timestamps.
+    return F.when(signed.between(F.lit(MIN_MICROS), F.lit(MAX_MICROS)), signed)
+
+
+# Epoch microseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999999 UTC.
+MIN_MICROS = -62_135_596_800_000_000
+MAX_MICROS = 253_402_300_799_999_999
 
 
 def parsed_payload(payload: Column) -> Column:

@@ -111,3 +111,17 @@ def test_top_customers_after_load(spark, data_root, tables):
     assert len(rows) == 10
     values = [r.lifetime_value for r in rows]
     assert values == sorted(values, reverse=True)
+
+
+def test_event_times_outside_timestamp_range_are_null(spark):
+    # Payloads made up for the test: far-future, far-past and ordinary timestamps.
+    rows = [(0, i, None, p) for i, p in enumerate([
+        '{"order_id": 1, "timestamp": 1e12}',
+        '{"order_id": 2, "timestamp": -99999999999}',
+        '{"order_id": 3, "timestamp": 1789711516.7588199}',
+        '{"order_id": 4, "timestamp": "1789711516"}',
+    ])]
+    df = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_time timestamp, payload string")
+    got = {r.order_id: r.event_time for r in parse_order_messages(df).collect()}
+    assert got[1] is None and got[2] is None and got[4] is None
+    assert got[3] == dt.datetime(2026, 9, 18, 6, 5, 16, 758819)
