@@ -74,6 +74,7 @@ class FactLoad:
     classified: DataFrame
     facts: DataFrame
     first_of_pairs: DataFrame
+    new_lines: DataFrame | None = None  # the loaded lines before keys are assigned
 
     def rejects(self) -> DataFrame:
         return rejected_events(self.classified)
@@ -84,7 +85,9 @@ class FactLoad:
             F.count(F.lit(1)).alias("received"),
             F.count("reason").alias("rejected"),
             F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid"))
-        inserted = self.facts.agg(F.count(F.lit(1))).scalar()
+        # Counting needs no surrogate keys, so count the lines before numbering.
+        lines = self.new_lines if self.new_lines is not None else self.facts
+        inserted = lines.agg(F.count(F.lit(1))).scalar()
         users = inferred_users.agg(F.count(F.lit(1))).scalar()
         row = counts.select("received", "rejected", "valid", inserted.alias("inserted"),
                             users.alias("users_inferred"))
@@ -133,10 +136,10 @@ def load_facts(messages: DataFrame, fact: DataFrame, dim_product: DataFrame, dim
     if sale_id_base is None:
         sale_id_base = fact.agg(F.max("sale_id")).scalar()
     base = F.coalesce(sale_id_base, F.lit(0)).cast("long")
-    loaded = with_sequence(loaded, "sale_id", base, group="msg_partition", position="msg_offset")
-    facts = loaded.select("sale_id", "order_id", "user_id", "product_id", "date_id", "quantity",
+    keyed = with_sequence(loaded, "sale_id", base, group="msg_partition", position="msg_offset")
+    facts = keyed.select("sale_id", "order_id", "user_id", "product_id", "date_id", "quantity",
                           "unit_price", "revenue", load_time.alias("created_at"))
-    return FactLoad(classified=classified, facts=facts, first_of_pairs=first)
+    return FactLoad(classified=classified, facts=facts, first_of_pairs=first, new_lines=loaded)
 
 
 def infer_missing_users(messages: DataFrame, dim_user: DataFrame) -> DataFrame:
