@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.keys import with_sequence
 from ordermart.functions.money import rounded_ratio
 from ordermart.plans import marts, reports
 from ordermart.sources.warehouse import Warehouse
@@ -121,12 +122,26 @@ def approx_category_order_counts(fact: DataFrame, dim_product: DataFrame, dim_ca
 # -- dashboards -------------------------------------------------------------------
 
 def _panel(name: str, rows: DataFrame, order: list[Column]) -> DataFrame:
-    """A panel as (panel, position, row): ``row`` is the panel row as JSON."""
+    """A short panel (top-k, totals, categories) as (panel, position, row JSON)."""
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
     return rows.select(F.lit(name).alias("panel"), position.alias("position"),
                        F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"))
 
 
+def _series_panel(name: str, rows: DataFrame, time: str) -> DataFrame:
+    """A time-series panel, oldest first and a null time last, numbered in parallel.
+
+    A series grows with the time span (one row per minute or day), so its
+    positions come from block-wise numbering rather than a single window.
+    """
+    last = F.lit(2 ** 62)
+    keyed = rows.select(F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"),
+                        F.lit(0).alias("_series"),
+                        F.coalesce(F.unix_micros(F.col(time).cast("timestamp")), last).alias("_at"))
+    numbered = with_sequence(keyed, "position", F.lit(0), group="_series", position="_at")
+    return numbered.select(F.lit(name).alias("panel"), F.col("position").cast("int"), "row")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -170,9 +185,8 @@ def operations_dashboard(fact: DataFrame, dim_product: DataFrame, dim_category:
             "product_title", F.col("revenue").cast("decimal(22,2)").alias("total_revenue"))
             .orderBy(F.col("total_revenue").desc(), "product_title").limit(top_titles),
             [F.col("total_revenue").desc(), F.col("product_title")]),
-        _panel("revenue_by_minute", by_minute.select(
-            "time", F.col("revenue").cast("decimal(22,2)").alias("revenue")),
-            [F.col("time").asc_nulls_last()]),
+        _series_panel("revenue_by_minute", by_minute.select(
+            "time", F.col("revenue").cast("decimal(22,2)").alias("revenue")), "time"),
         _panel("orders_by_category", by_category.select("category_name", F.col("orders").alias("order_count")),
                [F.col("order_count").desc(), F.col("category_name")]),
     ])
@@ -195,7 +209,7 @@ def business_dashboard(fact: DataFrame, dim_user: DataFrame, ltv: DataFrame, per
                [F.col("total_revenue").desc(), F.col("username")]),
         _panel("customer_segments", reports.customer_segments(ltv),
                [F.col("customer_count").desc(), F.col("customer_segment")]),
-        _panel("daily_trend", reports.daily_trend(daily), [F.col("time").asc_nulls_last()]),
+        _series_panel("daily_trend", reports.daily_trend(daily), "time"),
         _panel("vip_revenue_pct", reports.vip_revenue_pct(ltv), [F.lit(1)]),
     ])
 

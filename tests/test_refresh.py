@@ -107,3 +107,12 @@ def test_business_dashboard_matches_panels(spark, sf001):
         assert _json_plain(panels[name]) == _plain(want), name
     assert len(panels["product_rankings"]) == 15
     assert len(panels["daily_trend"]) == jobs.daily_trend(spark, sf001).count()
+
+
+def test_series_panels_are_in_time_order(spark, sf001):
+    ops = _panels(jobs.operations_dashboard_refresh(spark, sf001))
+    minutes = [r.get("time") for r in ops["revenue_by_minute"]]
+    assert minutes == sorted(minutes, key=lambda t: (t is None, t or ""))
+    want = [r.time.isoformat() if r.time else None for r in jobs.daily_trend(spark, sf001).collect()]
+    biz = _panels(jobs.business_dashboard_refresh(spark, sf001))
+    assert [r.get("time") for r in biz["daily_trend"]] == want
