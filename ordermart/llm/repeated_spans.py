@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 from ordermart.llm.hashing import prefix_sums, range_hashes, text_blocks
 from ordermart.llm.tables import stored, whole_groups
 
-#: Ranges of one rank that are compared in one place; larger groups are cut.
-GROUP = 2_000
+#: Ranges of one rank that are compared in one place, in about 250 MB at most;
+#: larger groups are cut.
+GROUP = 5_000
 RANGE = "text_key long, start long, stop long"
 
 
@@ -119,10 +120,14 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 def _ranges(pieces: DataFrame, length: int, prefix: int) -> DataFrame:
     """Ranges of starts that share their smallest prefix: its hash ``rank``, and
-    the hash ``around`` of all text that strings from these starts touch."""
+    the hash ``around`` of all text that strings from these starts touch.
+
+    Periodic text repeats within itself, so ranges that touch the same text as
+    the one before are joined into one row that is ``sure`` to repeat.
+    """
     def rank(batches):
         for batch in batches:
-            out = [[np.empty(0, dtype=np.int64)] for _ in range(5)]
+            out = [[np.empty(0, dtype=np.int64)] for _ in range(6)]
             key, first = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for texts in text_blocks(batch.column(2)):
                 for i in np.flatnonzero(np.diff(texts.bounds) >= length).tolist():
@@ -134,26 +139,34 @@ def _ranges(pieces: DataFrame, length: int, prefix: int) -> DataFrame:
                     moved = (least[1:] != least[:-1]) | (h[:len(least) - 1] == least[:-1])
                     start = np.flatnonzero(np.concatenate(([True], moved)))
                     stop = np.append(start[1:], len(least))
+                    around = range_hashes(sums, start, stop - 1 + length)
+                    head = np.flatnonzero(np.concatenate(([True], around[1:] != around[:-1])))
+                    tail = np.append(head[1:], len(start)) - 1
+                    runs = np.flatnonzero(tail > head)
+                    sure = np.repeat((0, 1), (len(head), len(runs)))
+                    from_, to = np.concatenate((head, head[runs])), np.concatenate((head, tail[runs]))
                     row = texts.first + i
-                    for column, values in zip(out, (np.full(len(start), key[row]), start + first[row], stop + first[row],
-                                                    least[start].view(np.int64),
-                                                    range_hashes(sums, start, stop - 1 + length).view(np.int64))):
+                    for column, values in zip(out, (np.full(len(sure), key[row]), start[from_] + first[row], stop[to] + first[row],
+                                                    least[start[from_]].view(np.int64), around[from_].view(np.int64), sure)):
                         column.append(values)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out],
-                                             ["text_key", "start", "stop", "rank", "around"])
+            *columns, sure = map(np.concatenate, out)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(sure > 0)],
+                                             ["text_key", "start", "stop", "rank", "around", "sure"])
 
-    return pieces.mapInArrow(rank, f"{RANGE}, rank long, around long")
+    return pieces.mapInArrow(rank, f"{RANGE}, rank long, around long, sure boolean")
 
 
 def _settled(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ranges that occur again as a whole, and one range for each distinct
     text whose rank occurs with other text too and isn't settled by that."""
+    sure, ranges = ranges.where("sure"), ranges.where("not sure")
     kinds = ranges.groupBy("around").agg(
         F.count("*").alias("n"), F.first("rank").alias("rank"), F.first("text_key").alias("text_key"),
         F.first("start").alias("start"), F.first("stop").alias("stop"))
-    again = ranges.join(kinds.where("n > 1").select("around"), "around").select("text_key", "start", "stop")
+    place = ["text_key", "start", "stop"]
+    again = ranges.join(kinds.where("n > 1").select("around"), "around").select(place).union(sure.select(place))
     ranks = kinds.groupBy("rank").agg(F.count("*").alias("size"), F.min("n").alias("least")).where("size > 1 and least = 1")
-    return again, kinds.join(ranks.select("rank", "size"), "rank").select("text_key", "start", "stop", "rank", "size")
+    return again, kinds.join(ranks.select("rank", "size"), "rank").select(*place, "rank", "size")
 
 
 def _cut(texts: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
