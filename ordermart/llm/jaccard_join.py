@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ordermart.llm.components import connected_components
 from ordermart.llm.hashing import mix, shingle_sets, text_blocks
-from ordermart.llm.tables import stored, whole_groups
+from ordermart.llm.tables import most_frequent, stored, whole_groups
 
 #: How many of the most frequent shingles are ordered last.  The order decides
 #: only how long the index lists are, never which documents link.
@@ -105,8 +105,9 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
         if held:
             yield counts()
 
-    top = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
+    counts = stored(docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")),
+                    "shingle-counts")
+    top = most_frequent(counts, "n", FREQUENT).toPandas()
     h, n = top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(h)
     return h[order], n[order]
@@ -168,8 +169,8 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, index: DataFrame, words: int)
                 yield pa.RecordBatch.from_arrays([part, rows], ["node", "shingles"])
 
     wanted = nodes.select("node", "text_key").join(index.select("node").distinct(), "node")
-    return (docs.select("text_key", "text").join(wanted, "text_key").select("node", "text")
-            .mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+    return (docs.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["text_key"]).select("node", "text")
+            .mapInArrow(sets, "node long, shingles array<long>"))
 
 
 def _room(n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:

@@ -46,6 +46,22 @@ def numbered(df: DataFrame, out: str, *order: Column) -> DataFrame:
             .withColumn(out, F.col(out).bitwiseAND((1 << 33) - 1) + F.col("start")).drop("part", "start"))
 
 
+def most_frequent(df: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows of largest ``count``, at most ``most`` of them.
+
+    Rows whose counts are within about a tenth of each other are taken or left
+    together.  Only the number of rows in each such step reaches the driver.
+    """
+    step = F.floor(F.log2(count) * 8)
+    least, total = None, 0
+    for row in df.where(F.col(count) > 0).groupBy(step.alias("step")).agg(F.count("*").alias("rows")).orderBy(F.desc("step")).collect():
+        total += row["rows"]
+        if total > most:
+            break
+        least = row["step"]
+    return df.where(step >= least) if least is not None else df.limit(0)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Regroup sorted batches so that rows with equal first columns stay together."""
     held = []
