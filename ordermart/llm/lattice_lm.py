@@ -6,8 +6,7 @@ the word into pieces has a probability, and a forward pass over the lattice of
 cuts adds them all up.  The two are joined by absolute discounting: what is
 taken off the counts of seen words is spread over all words by their lattice
 probability.  Starting from the vocabulary's own ranks, the pieces' scores are
-fitted to the distinct training words, which new words resemble more than
-running text does.
+fitted to all words that occur once in training, which new words resemble most.
 
 Texts differ most by language, or whatever else the training texts are labelled
 with.  Each such kind has its own word counts, backed by the common model, and a
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.llm.hashing import text_blocks, word_hashes
-from ordermart.llm.tables import stored
+from ordermart.llm.tables import most_frequent, stored
 
 #: Words counted together before their counts leave a task.
 CHUNK = 500_000
@@ -131,7 +130,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: Iterable[bytes],
         *(F.coalesce(F.sum(c), F.lit(0)) for c in own), *(F.count_if(F.col(c) > 0) for c in own)).first()
     discount = once / (once + 2 * twice) if once else 0.5
     pieces = ranked_pieces(vocabulary)
-    lattice = Lattice(_fitted(words.where("n > 0"), Lattice(pieces), pieces))
+    lattice = Lattice(_fitted(words.where("n = 1"), Lattice(pieces), pieces))
     total = seen + ends
     added = total + 0.5 * (distinct + (ends > 0) + 1)
     end = math.log10((ends + 0.5) / added)
@@ -203,8 +202,8 @@ def _word_counts(docs: DataFrame, kinds: int) -> DataFrame:
 
 
 def _fitted(words: DataFrame, lattice: Lattice, pieces: dict[bytes, float]) -> dict[bytes, float]:
-    """Weights of the pieces after one step of expectation maximisation over all
-    distinct words; their number is that of the vocabulary."""
+    """Weights of the pieces after one step of expectation maximisation over
+    distinct words; there are as many as the vocabulary has."""
     def expect(batches):
         used = Counter()
         for batch in batches:
@@ -221,7 +220,7 @@ def _fitted(words: DataFrame, lattice: Lattice, pieces: dict[bytes, float]) -> d
 
 def _frequent_sums(docs: DataFrame, scores: DataFrame, names: list[str]) -> DataFrame:
     """Per text the summed scores of its frequent words, and its other words."""
-    top = scores.orderBy(F.desc("everywhere"), "key").limit(FREQUENT).select("key", *names).toPandas()
+    top = most_frequent(scores, "everywhere", FREQUENT).select("key", *names).toPandas()
     keys = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     keys, values = keys[order], top[names].to_numpy(float)[order]

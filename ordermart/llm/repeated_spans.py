@@ -182,8 +182,8 @@ def _cut(texts: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
                                              ["text_key", "start", "text"])
 
     wanted = ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    return (texts.join(wanted, "text_key").select("text_key", "text", "ranges")
-            .mapInArrow(cut, "text_key long, start long, text binary").dropDuplicates(["text_key", "start"]))
+    return (texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("text_key", "text", "ranges")
+            .mapInArrow(cut, "text_key long, start long, text binary"))
 
 
 def _cut_again(pieces: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
