@@ -55,19 +55,17 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
     component has no other.  Further columns are ignored.
     """
     ids = docs.schema[id_col].dataType
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col, id_col).alias("key"))
     sets = stored(_sets(docs, ids, shingle_words, percent), "shingle-sets")
-    nodes = stored(sets.where("node is not null").select("node", "n", "prefix", "sketch", "text_key")
-                   .dropDuplicates(["node"]), "distinct-sets")
-    index = stored(_shared_lists(nodes), "shingle-index")
-    whole = stored(_whole_sets(docs, nodes, index, shingle_words), "indexed-sets")
-
-    first = index.select("node", F.explode(F.array("low", "high")).alias("other"))
-    pairs = first.where("node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-    links = _linked(_plausible(pairs.distinct(), nodes, percent), whole, percent)
+    nodes = stored(sets.where("node is not null").select("node", "n", "sketch", "key").dropDuplicates(["node"]), "distinct-sets")
+    index = stored(_shared_lists(sets), "shingle-index")
+
+    first = index.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
+    pairs = first.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    links = _linked(_plausible(pairs, nodes, percent), docs, nodes, shingle_words, percent)
     near = stored(connected_components(links), "similar-sets")
 
-    links = _linked(_pairs_between_groups(index, nodes, near, percent), whole, percent)
+    links = _linked(_pairs_between_groups(index, nodes, near, percent), docs, nodes, shingle_words, percent)
     group = near.select("node", F.col("component").alias("near"))
     links = (links.join(group.withColumnRenamed("node", "a").withColumnRenamed("near", "near_a"), "a", "left")
              .join(group.withColumnRenamed("node", "b").withColumnRenamed("near", "near_b"), "b", "left")
@@ -145,32 +143,41 @@ def _sets(docs: DataFrame, ids: T.DataType, words: int, percent: int) -> DataFra
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                  pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["id", "text_key", "n", "node", "prefix", "sketch"])
+                ["id", "key", "n", "node", "prefix", "sketch"])
 
     schema = T.StructType([T.StructField("id", ids), *T.StructType.fromDDL(
-        "text_key long, n long, node long, prefix array<long>, sketch binary")])
-    return docs.select("id", "text", "text_key").mapInArrow(describe, schema)
+        "key long, n long, node long, prefix array<long>, sketch binary")])
+    return docs.select("id", "text", "key").mapInArrow(describe, schema)
+
 
+def _shared_lists(sets: DataFrame) -> DataFrame:
+    """The index: a row per distinct set and indexed shingle that another set shares."""
+    entries = sets.select("node", "n", F.posexplode("prefix").alias("position", "shingle"))
+    lists = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    return entries.join(lists.where("low < high"), "shingle").dropDuplicates(["shingle", "node"])
 
-def _shared_lists(nodes: DataFrame) -> DataFrame:
-    """The index: a row per set and indexed shingle that another set shares."""
-    entries = nodes.select("node", "n", F.posexplode("prefix").alias("position", "shingle"))
-    lists = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
-    return entries.join(lists.where("low < high"), "shingle")
 
+def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """All shingles of the wanted sets (``node, key``), made from one text each.
+
+    A table of bits, one for each of 2**24 ranges of keys, goes to every task.
+    It spares most texts the work; the join decides.
+    """
+    wanted = stored(wanted, "wanted-sets")
+    bits = np.zeros(1 << 24, dtype=bool)
+    bits[wanted.select(F.pmod("key", F.lit(len(bits))).cast("int").alias("bit")).distinct().toArrow().column(0).to_numpy()] = True
+    packed = np.packbits(bits)
 
-def _whole_sets(docs: DataFrame, nodes: DataFrame, index: DataFrame, words: int) -> DataFrame:
-    """All shingles of the sets that the index holds, made from the texts again."""
     def sets(batches):
         for batch in batches:
+            bit = batch.column(0).to_numpy() % (1 << 24)
+            batch = batch.filter(pa.array(packed[bit >> 3] >> (7 - (bit & 7)) & 1 == 1))
             for texts in text_blocks(batch.column(1)):
                 part = batch.column(0).slice(texts.first, len(texts.bounds) - 1)
                 rows = pa.array([own.view(np.int64) for own in shingle_sets(texts, words)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part, rows], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([part, rows], ["key", "shingles"])
 
-    wanted = nodes.select("node", "text_key").join(index.select("node").distinct(), "node")
-    return (docs.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["text_key"]).select("node", "text")
-            .mapInArrow(sets, "node long, shingles array<long>"))
+    return docs.select("key", "text").mapInArrow(sets, "key long, shingles array<long>").join(wanted, "key").drop("key")
 
 
 def _room(n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
@@ -197,8 +204,11 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(test, "a long, b long"))
 
 
-def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs of sets whose Jaccard similarity reaches the threshold."""
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node")
+    whole = stored(_whole_sets(docs, wanted, words), "whole-sets")
     side = lambda c: whole.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
     both = (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"),
@@ -208,12 +218,13 @@ def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
 
 def _pairs_between_groups(index: DataFrame, nodes: DataFrame, near: DataFrame, percent: int) -> DataFrame:
     """Plausible pairs of sets that share an indexed shingle but no group yet."""
-    entries = (index.select("shingle", "size", "node", "n", "position")
+    entries = (index.select("shingle", "node", "n", "position")
                .join(near.select("node", F.col("component").alias("near")), "node", "left")
                .withColumn("near", F.coalesce("near", "node")))
-    mixed = entries.groupBy("shingle").agg(F.min("near").alias("low"), F.max("near").alias("high")).where("low < high")
+    mixed = (entries.groupBy("shingle").agg(F.min("near").alias("low"), F.max("near").alias("high"), F.count("*").alias("size"))
+             .where("low < high"))
     blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
-    entries = (entries.join(mixed.select("shingle"), "shingle").join(nodes.select("node", "sketch"), "node")
+    entries = (entries.join(mixed.select("shingle", "size"), "shingle").join(nodes.select("node", "sketch"), "node")
                .withColumn("part", F.pmod("node", blocks).cast("int"))
                .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("shingle", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"),
