@@ -32,12 +32,12 @@ class Model(NamedTuple):
     bias: float
 
 
-def fixed_sample(docs: DataFrame, rows: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The texts of at most ``rows`` documents, always the same ones: those of
-    smallest hashed id.  Rows that share an id count once for the bound's sake;
-    rows without an id are left out."""
-    ids = docs.select(id_col).where(F.col(id_col).isNotNull()).distinct().orderBy(F.xxhash64(id_col), id_col).limit(rows)
-    return docs.join(F.broadcast(ids), id_col).dropDuplicates([id_col]).select(F.col(text_col).alias("text"))
+def fixed_sample(docs: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
+    """The texts of at most ``rows`` of the documents that ``ids`` names, always
+    the same ones: those of smallest hashed ``doc_id``.  Of rows that share an
+    id one is taken; rows without an id are left out."""
+    ids = ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).select("text")
 
 
 def _featured(texts: DataFrame, features: Features) -> tuple[np.ndarray, np.ndarray]:

@@ -61,8 +61,8 @@ def quality_model(docs: DataFrame, labels: DataFrame, positives: int = 8_000, un
     """
     known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     prior = known.agg(F.avg("quality")).first()[0] or 0.0
-    good = docs.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    return pu_learning.fit(pu_learning.fixed_sample(good, positives), pu_learning.fixed_sample(docs, unlabelled),
+    good = known.where("quality = 1")
+    return pu_learning.fit(pu_learning.fixed_sample(docs, good, positives), pu_learning.fixed_sample(docs, docs, unlabelled),
                            prior, layout_features)
 
 

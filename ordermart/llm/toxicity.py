@@ -41,8 +41,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, positives: int = 4_000, u
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = docs.join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    return pu_learning.fit(pu_learning.fixed_sample(toxic, positives), pu_learning.fixed_sample(docs, unlabelled),
+    toxic = known.where("toxic = 1")
+    return pu_learning.fit(pu_learning.fixed_sample(docs, toxic, positives), pu_learning.fixed_sample(docs, docs, unlabelled),
                            prior, word_features)
 
 
