@@ -242,7 +242,7 @@ def _frequent_sums(docs: DataFrame, scores: DataFrame, names: list[str]) -> Data
             if rare:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(np.concatenate(words)),
-                     *map(pa.array, np.concatenate(sums, axis=1)), pa.array(rare, pa.list_(pa.int64()))],
+                     *map(pa.array, np.concatenate(sums, axis=1).astype(float)), pa.array(rare, pa.list_(pa.int64()))],
                     ["row", "id", "words", *names, "rare"])
 
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[1].dataType), *T.StructType.fromDDL(
