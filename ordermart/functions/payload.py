@@ -57,7 +57,7 @@ MAX_MICROS = 253_402_300_799_999_999
 
 def parsed_payload(payload: Column) -> Column:
     """``from_json`` struct of a payload (see module docs)."""
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -73,9 +73,12 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     staged = df.withColumn("_j", parsed_payload(raw))
     trimmed = F.btrim(raw, F.lit(" \t\r\n"))
     braces = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+    # Spark stops reading at the end of the first object; as an array's content,
+    # a payload with anything after it has another length or none.
+    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
     # A record Spark flags as corrupt is either not JSON at all or an object
     # with a mistyped field; only the latter passes a strict JSON parse.
-    parse_ok = j.isNotNull() & braces & (j[CORRUPT].isNull() | F.try_parse_json(raw).isNotNull())
+    parse_ok = j.isNotNull() & braces & F.coalesce(alone, F.lit(False)) & (j[CORRUPT].isNull() | F.try_parse_json(raw).isNotNull())
     ts_v = j["timestamp"]
     staged = (staged.withColumn("parse_ok", parse_ok)
               .withColumn("_ts", F.when(F.col("parse_ok") & _is_json_number(ts_v),

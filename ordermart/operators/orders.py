@@ -56,6 +56,8 @@ def publish_order_events(messages: DataFrame) -> DataFrame:
     gives the same values.
     """
     lines = complete_lines(parse_messages(messages))
+    # JSON has no infinite numbers, so such a price could not be read back.
+    lines = lines.where(F.abs("price") < F.lit(float("inf")))
     seconds = (F.unix_micros("event_time").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
     value = F.to_json(F.struct(
         F.col("order_id"), F.col("user_id"), F.col("product_id"), F.col("product_title"),

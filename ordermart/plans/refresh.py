@@ -128,6 +128,10 @@ def _panel(name: str, rows: DataFrame, order: list[Column]) -> DataFrame:
                        F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"))
 
 
+#: Microseconds numbered together: about a million minutes.
+SERIES_BLOCK = 60_000_000 << 20
+
+
 def _series_panel(name: str, rows: DataFrame, time: str) -> DataFrame:
     """A time-series panel, oldest first and a null time last, numbered in parallel.
 
@@ -138,7 +142,8 @@ def _series_panel(name: str, rows: DataFrame, time: str) -> DataFrame:
     keyed = rows.select(F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"),
                         F.lit(0).alias("_series"),
                         F.coalesce(F.unix_micros(F.col(time).cast("timestamp")), last).alias("_at"))
-    numbered = with_sequence(keyed, "position", F.lit(0), group="_series", position="_at")
+    numbered = with_sequence(keyed, "position", F.lit(0), group="_series", position="_at",
+                             block=SERIES_BLOCK)
     return numbered.select(F.lit(name).alias("panel"), F.col("position").cast("int"), "row")
 
 

@@ -27,7 +27,7 @@ history rows move.
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ class FactLoader:
         """Load a set of topic records as one load; returns its audit rows."""
         wh = self.warehouse
         spark = messages.sparkSession
-        load_time = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+        load_time = F.timestamp_micros(F.lit(time.time_ns() // 1_000))
         messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             dim_user = wh.read("dim_user", exclude_load=load_id)
