@@ -34,6 +34,7 @@ from ordermart.llm.tables import most_frequent, stored, whole_groups
 FREQUENT = 200_000
 #: Shingles counted together before their counts leave a task, and the least count that does.
 CHUNK, LEAST = 2_000_000, 4
+#: Bits of the sketches that go into the index; a set's own sketch has a bit per shingle or more.
 SKETCH_BITS = 1024
 #: Sets of one index list that are compared in one place; longer lists are cut.
 LIST_BLOCK = 2_000
@@ -57,15 +58,17 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
     ids = docs.schema[id_col].dataType
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col, id_col).alias("key"))
     sets = stored(_sets(docs, ids, shingle_words, percent), "shingle-sets")
-    nodes = stored(sets.where("node is not null").select("node", "n", "sketch", "key").dropDuplicates(["node"]), "distinct-sets")
+    nodes = stored(sets.where("node is not null").select("node", "n", "sketch", "short", "key").dropDuplicates(["node"]), "distinct-sets")
     index = stored(_shared_lists(sets), "shingle-index")
 
-    first = index.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
+    first = index.select("node", "low", "high").distinct()
+    first = first.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
     pairs = first.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     links = _linked(_plausible(pairs, nodes, percent), docs, nodes, shingle_words, percent)
     near = stored(connected_components(links), "similar-sets")
 
-    links = _linked(_pairs_between_groups(index, nodes, near, percent), docs, nodes, shingle_words, percent)
+    pairs = stored(_pairs_between_groups(index, nodes, near, percent), "pairs-between-groups")
+    links = _linked(_plausible(pairs, nodes, percent), docs, nodes, shingle_words, percent)
     group = near.select("node", F.col("component").alias("near"))
     links = (links.join(group.withColumnRenamed("node", "a").withColumnRenamed("near", "near_a"), "a", "left")
              .join(group.withColumnRenamed("node", "b").withColumnRenamed("near", "near_b"), "b", "left")
@@ -113,7 +116,7 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _sets(docs: DataFrame, ids: T.DataType, words: int, percent: int) -> DataFrame:
     """Per document: its set's size, its set's name ``node`` (equal sets share
-    it), the rarest shingles, which the index holds, and a parity sketch."""
+    it), the rarest shingles, which the index holds, and parity sketches."""
     frequent, counts = _frequent(docs, words)
 
     def rarest(own: np.ndarray) -> np.ndarray:
@@ -129,24 +132,27 @@ def _sets(docs: DataFrame, ids: T.DataType, words: int, percent: int) -> DataFra
 
     def describe(batches):
         for batch in batches:
-            sizes, names, prefixes, sketches = [], [], [], []
+            sizes, names, prefixes, sketches, shorts = [], [], [], [], []
             for texts in text_blocks(batch.column(1)):
                 for own in shingle_sets(texts, words):
                     sizes.append(len(own))
                     if len(own):
                         names.append(int(mix(np.array([own.sum() + np.uint64(len(own))], dtype=np.uint64)).view(np.int64)[0]))
                         prefixes.append(rarest(own).view(np.int64))
-                        odd = np.bincount((own >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-                        sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
+                        bits = max(SKETCH_BITS, 1 << (len(own) - 1).bit_length())
+                        odd = np.bincount((own >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
+                        sketch = np.packbits(odd.astype(np.uint8))
+                        sketches.append(sketch.tobytes())
+                        shorts.append(_folded(sketch, SKETCH_BITS // 8).tobytes())
                     else:
-                        names.append(None), prefixes.append(None), sketches.append(None)
+                        names.append(None), prefixes.append(None), sketches.append(None), shorts.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["id", "key", "n", "node", "prefix", "sketch"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(shorts, pa.binary())],
+                ["id", "key", "n", "node", "prefix", "sketch", "short"])
 
     schema = T.StructType([T.StructField("id", ids), *T.StructType.fromDDL(
-        "key long, n long, node long, prefix array<long>, sketch binary")])
+        "key long, n long, node long, prefix array<long>, sketch binary, short binary")])
     return docs.select("id", "text", "key").mapInArrow(describe, schema)
 
 
@@ -185,6 +191,11 @@ def _room(n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
     return n_a + n_b - 2 * -(-percent * (n_a + n_b) // (100 + percent))
 
 
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of ``size`` bytes that the same set would have; both sizes are powers of two."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
 def _sketch_rows(column: pa.Array) -> np.ndarray:
     width = SKETCH_BITS // 8
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, width // 8)
@@ -195,8 +206,11 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def test(batches):
         for batch in batches:
             a, b = batch.column(2).to_numpy(), batch.column(4).to_numpy()
-            differ = np.bitwise_count(_sketch_rows(batch.column(3)) ^ _sketch_rows(batch.column(5))).sum(axis=1, dtype=np.int64)
-            keep = (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (differ <= _room(a, b, percent))
+            keep, room = 100 * np.minimum(a, b) >= percent * np.maximum(a, b), _room(a, b, percent)
+            for i in np.flatnonzero(keep).tolist():
+                x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), dtype=np.uint8) for k in (3, 5))
+                size = min(len(x), len(y))
+                keep[i] = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum(dtype=np.int64) <= room[i]
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     side = lambda c: nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
@@ -224,11 +238,11 @@ def _pairs_between_groups(index: DataFrame, nodes: DataFrame, near: DataFrame, p
     mixed = (entries.groupBy("shingle").agg(F.min("near").alias("low"), F.max("near").alias("high"), F.count("*").alias("size"))
              .where("low < high"))
     blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
-    entries = (entries.join(mixed.select("shingle", "size"), "shingle").join(nodes.select("node", "sketch"), "node")
+    entries = (entries.join(mixed.select("shingle", "size"), "shingle").join(nodes.select("node", "short"), "node")
                .withColumn("part", F.pmod("node", blocks).cast("int"))
                .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("shingle", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"),
-                       "n", "part", "position", "node", "near", "sketch"))
+                       "n", "part", "position", "node", "near", "short"))
 
     def compare(batches):
         for rows in whole_groups(batches, keys=3):
