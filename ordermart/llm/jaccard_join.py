@@ -7,7 +7,11 @@ set relations save most of the work that such an index would cause:
   every block whose sizes, or whose positions of the shared shingle, leave too
   little room for the overlap that the threshold asks for.
 * **Between similar sets**, answers carry over.  Each list's first and last set
-  are compared with its others first.  Sets found similar then count as one:
+  what is linked to one is reachable from all, so only sets of different groups
+  are still compared, and a list that one group fills is skipped whole.  A first
+  pass takes just enough pairs to span the groups that sketches call similar; a
+  last one takes every pair that is still open.
+  Sets found similar then count as one:
   what is linked to one is reachable from all, so only sets of different groups
   are still compared, and a list that one group fills is skipped whole.
 
@@ -38,6 +42,9 @@ CHUNK, LEAST = 2_000_000, 4
 SKETCH_BITS = 1024
 #: Sets of one index list that are compared in one place; longer lists are cut.
 LIST_BLOCK = 2_000
+#: Sketches hide some differences.  Pairs that span groups use up at most this
+#: share of the allowed difference by their sketches, so that most do link.
+SURE = 0.85
 
 
 def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
@@ -65,18 +72,12 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
     first = first.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
     pairs = first.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     links = _linked(_plausible(pairs, nodes, percent), docs, nodes, shingle_words, percent)
-    near = stored(connected_components(links), "similar-sets")
-
-    pairs = stored(_pairs_between_groups(index, nodes, near, percent), "pairs-between-groups")
-    links = _linked(_plausible(pairs, nodes, percent), docs, nodes, shingle_words, percent)
-    group = near.select("node", F.col("component").alias("near"))
-    links = (links.join(group.withColumnRenamed("node", "a").withColumnRenamed("near", "near_a"), "a", "left")
-             .join(group.withColumnRenamed("node", "b").withColumnRenamed("near", "near_b"), "b", "left")
-             .select(F.coalesce("near_a", "a").alias("a"), F.coalesce("near_b", "b").alias("b")))
-    far = connected_components(links)
-    group = (nodes.select("node").join(group, "node", "left").withColumn("near", F.coalesce("near", "node"))
-             .join(far.select(F.col("node").alias("near"), "component"), "near", "left")
-             .select("node", F.coalesce("component", "near").alias("component")))
+    near = connected_components(links)
+    for spanning in (True, False):
+        pairs = stored(_pairs_between_groups(index, nodes, near, percent, spanning), "pairs-between-groups")
+        links = _linked(_plausible(pairs, nodes, percent), docs, nodes, shingle_words, percent)
+        near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    group = nodes.select("node").join(near, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
     members = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(group, "node")
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
@@ -230,8 +231,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, per
     return stored(both.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"), "links")
 
 
-def _pairs_between_groups(index: DataFrame, nodes: DataFrame, near: DataFrame, percent: int) -> DataFrame:
-    """Plausible pairs of sets that share an indexed shingle but no group yet."""
+def _pairs_between_groups(index: DataFrame, nodes: DataFrame, near: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """Plausible pairs of sets that share an indexed shingle but no group yet.
+
+    With ``spanning``, only clearly similar pairs are taken, and none whose
+    groups earlier pairs of the same lists connect.
+    """
     entries = (index.select("shingle", "node", "n", "position")
                .join(near.select("node", F.col("component").alias("near")), "node", "left")
                .withColumn("near", F.coalesce("near", "node")))
@@ -246,13 +251,13 @@ def _pairs_between_groups(index: DataFrame, nodes: DataFrame, near: DataFrame, p
 
     def compare(batches):
         for rows in whole_groups(batches, keys=3):
-            yield _close_pairs(rows, percent)
+            yield _close_pairs(rows, percent, spanning)
 
     return (entries.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "n")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def _close_pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
+def _close_pairs(rows: pa.Table, percent: int, spanning: bool) -> pa.RecordBatch:
     """Compare each set with the larger ones of its list, up to the first that
     is too large; ``rows`` is ordered by list and size."""
     shingle, i, j, n, part, position, node, near = (rows.column(k).to_numpy() for k in range(8))
@@ -260,6 +265,8 @@ def _close_pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
     begins = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
     group = np.cumsum(begins)
     found = [np.empty((0, 2), dtype=np.int64)]
+    names, near = np.unique(near, return_inverse=True)
+    root = np.arange(len(names))
     x, step = np.arange(len(n)), 0
     while len(x):
         step += 1
@@ -273,8 +280,29 @@ def _close_pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
         ask &= np.minimum(n[x] - position[x], n[y] - position[y]) * (100 + percent) >= percent * (n[x] + n[y])
         a, b = x[ask], y[ask]
         differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-        close = differ <= _room(n[a], n[b], percent)
+        close = differ <= _room(n[a], n[b], percent) * (SURE if spanning else 1)
+        if spanning and close.any():
+            close[close] = _connecting(root, near[a[close]], near[b[close]])
+            near = root[near]
         if close.any():
             found.append(np.sort(np.stack((node[a[close]], node[b[close]]), axis=1), axis=1))
     pairs = np.unique(np.concatenate(found), axis=0)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+
+
+def _connecting(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[bool]:
+    """Which edges between groups connect two that weren't yet; ``root``, a
+    group's representative, is brought up to date."""
+    def top(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    new = []
+    for x, y in zip(a.tolist(), b.tolist()):
+        x, y = top(x), top(y)
+        new.append(x != y)
+        root[max(x, y)] = min(x, y)
+    while (root[root] != root).any():
+        root[:] = root[root]
+    return new
