@@ -38,8 +38,8 @@ from ordermart.llm.tables import most_frequent, stored, whole_groups
 FREQUENT = 200_000
 #: Shingles counted together before their counts leave a task, and the least count that does.
 CHUNK, LEAST = 2_000_000, 4
-#: Bits of the sketches that go into the index; a set's own sketch has a bit per shingle or more.
-SKETCH_BITS = 1024
+#: A set's sketch has a bit per shingle or more, and at least so many; index lists carry a short form.
+SKETCH_BITS, SHORT_BITS = 1024, 512
 #: Sets of one index list that are compared in one place; longer lists are cut.
 LIST_BLOCK = 2_000
 #: Sketches hide some differences.  Pairs that span groups use up at most this
@@ -144,7 +144,7 @@ def _sets(docs: DataFrame, ids: T.DataType, words: int, percent: int) -> DataFra
                         odd = np.bincount((own >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
                         sketch = np.packbits(odd.astype(np.uint8))
                         sketches.append(sketch.tobytes())
-                        shorts.append(_folded(sketch, SKETCH_BITS // 8).tobytes())
+                        shorts.append(_folded(sketch, SHORT_BITS // 8).tobytes())
                     else:
                         names.append(None), prefixes.append(None), sketches.append(None), shorts.append(None)
             yield pa.RecordBatch.from_arrays(
@@ -198,7 +198,7 @@ def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
 
 
 def _sketch_rows(column: pa.Array) -> np.ndarray:
-    width = SKETCH_BITS // 8
+    width = SHORT_BITS // 8
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, width // 8)
 
 
@@ -207,15 +207,18 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def test(batches):
         for batch in batches:
             a, b = batch.column(2).to_numpy(), batch.column(4).to_numpy()
-            keep, room = 100 * np.minimum(a, b) >= percent * np.maximum(a, b), _room(a, b, percent)
-            for i in np.flatnonzero(keep).tolist():
+            keep, room = np.ones(len(a), dtype=bool), _room(a, b, percent)
+            for i in range(len(a)):
                 x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), dtype=np.uint8) for k in (3, 5))
                 size = min(len(x), len(y))
                 keep[i] = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum(dtype=np.int64) <= room[i]
             yield batch.select([0, 1]).filter(pa.array(keep))
 
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "sketch_a", "n_b", "sketch_b")
+    size = lambda c: nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"))
+    sketch = lambda c: nodes.select(F.col("node").alias(c), F.col("sketch").alias(f"sketch_{c}"))
+    # Sizes come first: they are small and spare most pairs the sketches.
+    pairs = pairs.join(size("a"), "a").join(size("b"), "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return (pairs.join(sketch("a"), "a").join(sketch("b"), "b").select("a", "b", "n_a", "sketch_a", "n_b", "sketch_b")
             .mapInArrow(test, "a long, b long"))
 
 
