@@ -111,7 +111,7 @@ def approx_category_order_counts(fact: DataFrame, dim_product: DataFrame, dim_ca
     per_product = (fact.where(F.col("product_id").isNotNull()).groupBy("product_id")
                    .agg(F.hll_sketch_agg("order_id", lg_k).alias("sketch")))
     product = dim_product.select("product_id", "category")
-    category = F.broadcast(dim_category.select("category_name"))
+    category = dim_category.select("category_name")
     sketches = (per_product.join(product, "product_id", "inner")
                 .join(category, F.col("category") == F.col("category_name"), "inner"))
     return (sketches.groupBy("category_name")
@@ -163,7 +163,7 @@ def operations_dashboard(fact: DataFrame, dim_product: DataFrame, dim_category:
     product title and per load minute.  Each panel then reads its grouping set.
     """
     product = dim_product.select("product_id", "product_title", "category")
-    category = F.broadcast(dim_category.select("category_name"))
+    category = dim_category.select("category_name")
     lines = (fact.select("order_id", "product_id", "revenue", "created_at")
              .join(product, "product_id", "left")
              .join(category, F.col("category") == F.col("category_name"), "left")

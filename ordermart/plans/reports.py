@@ -39,8 +39,7 @@ def fact_row_count(fact: DataFrame) -> DataFrame:
 
 def _snowflake_lines(fact: DataFrame, dim_product: DataFrame, dim_category: DataFrame) -> DataFrame:
     product = dim_product.select("product_id", "category")
-    # The category dimension is small and bounded (one row per named category).
-    category = F.broadcast(dim_category.select("category_name"))
+    category = dim_category.select("category_name")
     return (fact.join(product, "product_id", "inner")
             .join(category, F.col("category") == F.col("category_name"), "inner"))
 
