@@ -6,7 +6,8 @@ the word into pieces has a probability, and a forward pass over the lattice of
 cuts adds them all up.  The two are joined by absolute discounting: what is
 taken off the counts of seen words is spread over all words by their lattice
 probability.  Starting from the vocabulary's own ranks, the pieces' scores are
-fitted to all words that occur once in training, which new words resemble most.
+fitted to all distinct training words, which new words resemble more than
+running text does.
 
 Texts differ most by language, or whatever else the training texts are labelled
 with.  Each such kind has its own word counts, backed by the common model, and a
@@ -32,13 +33,17 @@ from ordermart.llm.tables import most_frequent, stored
 CHUNK = 500_000
 #: Frequent words whose scores are sent to every task; the others are joined.
 FREQUENT = 200_000
-LONGEST_PIECE = 16
 #: The most frequent kinds of training texts are told apart; the others are one.
 KINDS = 8
 
 
 class Lattice:
-    """Log probabilities of pieces; ``scores`` has None for mere beginnings of pieces."""
+    """Log probabilities of pieces; ``scores`` has None for mere beginnings of pieces.
+
+    No cut of a word of up to ``short`` bytes is so unlikely that its probability
+    would underflow.  Such words are added up without logarithms, from
+    ``chances``, which has 0 for mere beginnings.
+    """
 
     def __init__(self, weights: dict[bytes, float]):
         total = sum(weights.values())
@@ -47,6 +52,28 @@ class Lattice:
             for i in range(1, len(piece)):
                 self.scores.setdefault(piece[:i], None)
             self.scores[piece] = math.log(weight / total)
+        self.chances = {piece: 0.0 if score is None else math.exp(score) for piece, score in self.scores.items()}
+        self.short = int(700 / max(1.0, *(-score for score in self.scores.values() if score is not None)))
+
+    def log_probability(self, word: bytes) -> float:
+        """Of all ways to cut a word, together."""
+        return math.log(self._ways(word)[0][-1]) if len(word) <= self.short else self.forward(word)[0][-1]
+
+    def _ways(self, word: bytes) -> tuple[list[float], list[tuple[int, int, bytes, float]]]:
+        """What ``forward`` finds, for a short word and as plain probabilities."""
+        chances, n = self.chances, len(word)
+        reach, edges = [1.0] + [0.0] * n, []
+        for i in range(n):
+            here = reach[i]
+            for j in range(i + 1, n + 1):
+                piece = word[i:j]
+                if piece not in chances:
+                    break
+                chance = chances[piece]
+                if chance:
+                    reach[j] += here * chance
+                    edges.append((i, j, piece, chance))
+        return reach, edges
 
     def forward(self, word: bytes) -> tuple[list[float], list[tuple[int, int, float]]]:
         """For each position the log probability of all ways to reach it, and the
@@ -70,6 +97,14 @@ class Lattice:
 
     def expected(self, word: bytes, into: Counter) -> None:
         """Add how often each piece is used on average over all cuts of a word."""
+        if len(word) <= self.short:
+            reach, edges = self._ways(word)
+            rest = [0.0] * len(word) + [1 / reach[-1]]
+            for i, j, piece, chance in reversed(edges):
+                chance *= rest[j]
+                rest[i] += chance
+                into[piece] += reach[i] * chance
+            return
         reach, edges = self.forward(word)
         rest: list[list[float]] = [[] for _ in range(len(word) + 1)]
         rest[-1].append(0.0)
@@ -94,7 +129,7 @@ def ranked_pieces(vocabulary: Iterable[bytes]) -> dict[bytes, float]:
     pieces too, so every word has a cut."""
     weights: dict[bytes, float] = {}
     for rank, token in enumerate(vocabulary):
-        if len(token) <= LONGEST_PIECE and token == token.lower() and len(token.split()) == 1 and token == b" " * (token[:1] == b" ") + token.split()[0]:
+        if token == token.lower() and len(token.split()) == 1 and token == b" " * (token[:1] == b" ") + token.split()[0]:
             weights[token] = 1 / (rank + 10)
     for c in range(256):
         weights.setdefault(bytes([c]), 1e-6)
@@ -130,7 +165,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: Iterable[bytes],
         *(F.coalesce(F.sum(c), F.lit(0)) for c in own), *(F.count_if(F.col(c) > 0) for c in own)).first()
     discount = once / (once + 2 * twice) if once else 0.5
     pieces = ranked_pieces(vocabulary)
-    lattice = Lattice(_fitted(words.where("n = 1"), Lattice(pieces), pieces))
+    lattice = Lattice(_fitted(words.where("n > 0"), Lattice(pieces), pieces))
     total = seen + ends
     added = total + 0.5 * (distinct + (ends > 0) + 1)
     end = math.log10((ends + 0.5) / added)
@@ -139,7 +174,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: Iterable[bytes],
         for batch in batches:
             keys = np.concatenate([word_hashes(t)[0] for t in text_blocks(batch.column(0))] or [np.empty(0, np.uint64)])
             n = batch.column(1).to_numpy()
-            built = np.array([lattice.forward(b" " + w)[0][-1] for w in batch.column(0).to_pylist()]) / math.log(10)
+            built = np.array([lattice.log_probability(b" " + w) for w in batch.column(0).to_pylist()]) / math.log(10)
             built = _backed(n, seen, distinct, discount, built)
             models = [_backed(batch.column(3 + k).to_numpy(), of_kinds[k], of_kinds[len(own) + k], discount, built)
                       + math.log10(1 - 10 ** end) for k in range(len(own))]  # the end leaves the rest to words

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -11,7 +12,7 @@ import corpus_pipeline
 from ordermart.llm import jaccard_join, merkle, pii, repeated_spans
 from ordermart.llm.components import connected_components
 from ordermart.llm.decontamination import find_leaks, without_leaks
-from ordermart.llm.lattice_lm import Lattice, score_texts
+from ordermart.llm.lattice_lm import Lattice, ranked_pieces, score_texts
 from ordermart.llm.mixing import mix_sources
 from ordermart.llm.token_counts import LongestMatch, count_tokens
 from ordermart.llm.toxicity import toxicity, toxicity_model
@@ -145,6 +146,23 @@ def test_lattice_sums_over_all_cuts():
     assert lattice.forward(b"ab")[0][-1] == pytest.approx(__import__("math").log(1 / 16 + 1 / 2))
 
 
+def test_short_and_long_words_are_added_up_alike():
+    lattice, found = Lattice(ranked_pieces([b" responsibilities", b" re", b"ties", b"sp"])), []
+    assert b" responsibilities" in lattice.chances
+    for lattice.short in (lattice.short, 0):
+        lattice.expected(b" responsibilities", used := Counter())
+        found.append({**used, b"": lattice.log_probability(b" responsibilities")})
+    assert found[0] == pytest.approx(found[1])
+
+
+def test_pieces_are_learned_from_words_that_recur(spark):
+    # Every training text has a copy, so no word occurs once.
+    texts = ["aab aac aad aae", "aab aac aad aae", "aaq", "zzq"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 2, [b" zz", b" aa"]).collect()}
+    assert rows[2] > rows[3]
+
+
 def test_text_probabilities_of_odd_texts(docs):
     rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") > 0, [b" x", b"one"], "source").collect()}
     assert rows[3].n_tokens == rows[4].n_tokens == 1 and rows[0].n_known == 301
