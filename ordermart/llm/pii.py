@@ -49,17 +49,21 @@ LOOK_ALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 LOOK_ALIKES |= {chr(c): str(unicodedata.digit(chr(c))) for c in range(0x80, 0x1FBFA) if chr(c).isdecimal()}
 _LOOK_ALIKE = re.compile("[" + "".join(map(re.escape, LOOK_ALIKES)) + "]")
 
-#: The digits as they are spelled in English, German, French and Spanish, without
-#: those that are also very common words ("un", "null").
+#: The digits as they are spelled in English, German, French and Spanish.
 DIGIT_WORDS = {
     "zero": 0, "oh": 0, "one": 1, "two": 2, "three": 3, "four": 4, "five": 5, "six": 6, "seven": 7, "eight": 8, "nine": 9,
     "eins": 1, "zwei": 2, "drei": 3, "vier": 4, "fünf": 5, "sechs": 6, "sieben": 7, "acht": 8, "neun": 9,
     "zéro": 0, "deux": 2, "trois": 3, "quatre": 4, "cinq": 5, "sept": 7, "huit": 8, "neuf": 9,
     "cero": 0, "uno": 1, "dos": 2, "tres": 3, "cuatro": 4, "cinco": 5, "seis": 6, "siete": 7, "ocho": 8, "nueve": 9,
 }
-_DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
+#: Digits that are also very common words; they count only in a run with others.
+COMMON_DIGIT_WORDS = {"null": 0, "un": 1, "une": 1}
+_ALL_DIGIT_WORDS = DIGIT_WORDS | COMMON_DIGIT_WORDS
+_DIGIT = "(?:" + "|".join(sorted(_ALL_DIGIT_WORDS, key=len, reverse=True)) + ")"
 # Fewer than four in a row are ordinary words.
 _SPELLED = re.compile(rf"(?<!\w)(?:plus[\x20-]+)?{_DIGIT}(?:[\x20,-]+(?:{_DIGIT}|[0-9]+)){{3,}}(?!\w)", re.IGNORECASE)
+# A run between words at its ends that may be articles.
+_ARTICLES = re.compile(r"(?:une?[\x20,-]+)?(.*?)(?:[\x20,-]+une?)?", re.IGNORECASE)
 _WORD = re.compile(r"(plus)[\x20-]+|[^\W\d_]+", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<]\x20*(at|dot|punkt|punto|point|arroba|arobase)\x20*[\])}>]", re.IGNORECASE)
 _AT_DOT = re.compile(r"(?<=[A-Za-z0-9])\x20+at\x20+(?=[A-Za-z0-9-]+(?:\x20+dot\x20+[A-Za-z0-9-]+)+)", re.IGNORECASE)
@@ -72,6 +76,7 @@ class Rewritten:
     def __init__(self, text: str):
         self.text = text
         self.begin = self.end = None  # as long as nothing is rewritten
+        self.articles = False  # whether a spelled number begins or ends with what may be an article
 
     def replace(self, pattern: re.Pattern, put: Callable[[re.Match], str]) -> None:
         """Rewrite each match; every character put in stands for all of it."""
@@ -104,18 +109,23 @@ def _latin(text: str) -> bool:
     return "\xa0" not in text
 
 
-def undisguised(source: str) -> Rewritten | None:
-    """The text without disguises, or None if it has none."""
+def undisguised(source: str, articles: bool = False) -> Rewritten | None:
+    """The text without disguises, or None if it has none.  With ``articles``,
+    "un" and "une" at the ends of a spelled number aren't taken for digits."""
     text = Rewritten(source)
     if not _latin(source) and _LOOK_ALIKE.search(source):
         text.replace(_LOOK_ALIKE, lambda m: LOOK_ALIKES[m[0]])
     if not DIGIT_WORDS.keys().isdisjoint(text.text.lower().replace("-", " ").replace(",", " ").split()):
         # Two steps, so that each digit keeps the place of its own word.
-        runs = [m.span() for m in _SPELLED.finditer(text.text)]
+        found = [m for m in _SPELLED.finditer(text.text) if not DIGIT_WORDS.keys().isdisjoint(re.split("[ ,-]+", m[0].lower()))]
+        runs = [m.span() for m in found]
+        inner = [(m.start() + a, m.start() + b) for m in found for a, b in [_ARTICLES.fullmatch(m[0]).span(1)]]
+        text.articles = inner != runs
+        runs = inner if articles else runs
         if runs:
             starts, ends = zip(*runs)
             inside = lambda m: (i := np.searchsorted(starts, m.start(), side="right") - 1) >= 0 and m.end() <= ends[i]
-            digit = lambda m: "+" if m[1] else str(DIGIT_WORDS.get(m[0].lower(), m[0]))
+            digit = lambda m: "+" if m[1] else str(_ALL_DIGIT_WORDS.get(m[0].lower(), m[0]))
             text.replace(_WORD, lambda m: digit(m) if inside(m) else m[0])
     if _BRACKETED.search(text.text):
         text.replace(re.compile(rf"\x20*{_BRACKETED.pattern}\x20*", re.IGNORECASE),
@@ -164,14 +174,14 @@ def all_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
     clear = undisguised(text)
     if clear is None:
         return plain
-    found = {}
-    for kind, spans in find_identifiers(clear.text).items():
-        known = list(plain[kind])
-        for span in map(clear.source, spans):
-            if all(span[1] <= a or b <= span[0] for a, b in known):
-                known.append(span)
-        found[kind] = sorted(known)
-    return found
+    found = {kind: list(spans) for kind, spans in plain.items()}
+    for clear in [clear, undisguised(text, articles=True)] if clear.articles else [clear]:
+        for kind, spans in find_identifiers(clear.text).items() if clear else ():
+            known = found[kind]
+            for span in map(clear.source, spans):
+                if all(span[1] <= a or b <= span[0] for a, b in known):
+                    known.append(span)
+    return {kind: sorted(spans) for kind, spans in found.items()}
 
 
 def written(found: dict[str, list[Span]]) -> str:

@@ -85,6 +85,14 @@ def test_disguised_identifiers_keep_their_place():
     assert pii.find_identifiers("4111 1111 1111 1111, 256.1.1.1 1.2.3.4")["card"] == [(0, 19)]
 
 
+def test_spelled_numbers_hold_common_words():
+    # Made-up numbers.
+    assert pii.mask("ruf plus vier neun eins fünf eins null null zwei drei vier fünf sechs an") == "ruf <phone> an"
+    assert pii.mask("plus trois trois un deux trois quatre un six sept huit un") == "<phone>"
+    assert pii.mask("carte un " + "quatre deux " * 8 + "un jour") == "carte un <card> un jour"
+    assert pii.mask("null " * 16) == "null " * 16
+
+
 def test_personal_data_of_odd_texts(docs):
     rows = pii.find_pii(docs).collect()
     assert len(rows) == len(TEXTS) and {r.spans for r in rows} == {""}
