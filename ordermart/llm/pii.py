@@ -6,7 +6,8 @@ character that it puts out, the range of source characters that it stands for:
 
 1. look-alike letters, digits and signs of other scripts become ASCII,
 2. spelled digits ("plus four nine ...", "sieben acht neun") become digits,
-3. "name [at] host (dot) org" and "name at host dot org" become "name@host.org".
+3. "name [at] host (dot) org" and "name at host dot org" become "name@host.org",
+   also if only some of the signs are disguised, and "1 dot 2" becomes "1.2".
 
 What is found in the rewritten text is reported at its place in the source.
 """
@@ -66,7 +67,9 @@ _SPELLED = re.compile(rf"(?<!\w)(?:plus[\x20-]+)?{_DIGIT}(?:[\x20,-]+(?:{_DIGIT}
 _ARTICLES = re.compile(r"(?:une?[\x20,-]+)?(.*?)(?:[\x20,-]+une?)?", re.IGNORECASE)
 _WORD = re.compile(r"(plus)[\x20-]+|[^\W\d_]+", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<]\x20*(at|dot|punkt|punto|point|arroba|arobase)\x20*[\])}>]", re.IGNORECASE)
-_AT_DOT = re.compile(r"(?<=[A-Za-z0-9])\x20+at\x20+(?=[A-Za-z0-9-]+(?:\x20+dot\x20+[A-Za-z0-9-]+)+)", re.IGNORECASE)
+# Only before a host with a disguised dot: "look at example.org" is prose, and so may "at noon (point)" be.
+_AT = re.compile(r"(?<=[A-Za-z0-9])\x20+at\x20+(?=[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"
+                 r"(?:\x20+dot\x20+|\x20*(?:\(\x20*(?:dot|punkt|punto)\x20*\)|[\[{<]\x20*(?:dot|punkt|punto|point)\x20*[\]}>])\x20*)[A-Za-z0-9-])", re.IGNORECASE)
 _DOT = re.compile(r"(?<=[A-Za-z0-9])\x20+dot\x20+(?=[A-Za-z0-9])", re.IGNORECASE)
 
 
@@ -127,11 +130,12 @@ def undisguised(source: str, articles: bool = False) -> Rewritten | None:
             inside = lambda m: (i := np.searchsorted(starts, m.start(), side="right") - 1) >= 0 and m.end() <= ends[i]
             digit = lambda m: "+" if m[1] else str(_ALL_DIGIT_WORDS.get(m[0].lower(), m[0]))
             text.replace(_WORD, lambda m: digit(m) if inside(m) else m[0])
+    if " at " in text.text.lower() and _AT.search(text.text):
+        text.replace(_AT, lambda m: "@")
     if _BRACKETED.search(text.text):
         text.replace(re.compile(rf"\x20*{_BRACKETED.pattern}\x20*", re.IGNORECASE),
                      lambda m: "@" if m[1].lower() in ("at", "arroba", "arobase") else ".")
-    if " dot " in text.text.lower() and _AT_DOT.search(text.text):
-        text.replace(_AT_DOT, lambda m: "@")
+    if " dot " in text.text.lower():
         text.replace(_DOT, lambda m: ".")
     return None if text.text == source else text
 

@@ -93,6 +93,19 @@ def test_spelled_numbers_hold_common_words():
     assert pii.mask("null " * 16) == "null " * 16
 
 
+@pytest.mark.parametrize("text", ["jane [at] example dot org", "jane@example dot org", "jane at example [dot] org", "jane at mail.example dot org",
+                                  "jane dot doe at example dot org", "jane at example dot org"])
+def test_partly_disguised_addresses(text):
+    # Made-up addresses.
+    assert pii.mask(f"Ask {text}, connect the dot to it.") == "Ask <email>, connect the dot to it."
+
+
+def test_dots_between_numbers_and_in_prose():
+    assert pii.mask("from 192 dot 168 dot 0 dot 1 on") == "from <ip> on"
+    for prose in ("Look at example.org and connect the dot to it.", "We met at noon (point) and left."):
+        assert pii.mask(prose) == prose
+
+
 def test_personal_data_of_odd_texts(docs):
     rows = pii.find_pii(docs).collect()
     assert len(rows) == len(TEXTS) and {r.spans for r in rows} == {""}
