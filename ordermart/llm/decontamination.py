@@ -35,19 +35,20 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, percent:
     (as its hash) with each item that it holds to ``percent`` % or more."""
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
     items = (items.select("item_id", F.array_distinct(word_shingles(F.col("text"), words)).alias("item"))
-             .where("size(item) > 0").distinct())
+             .where("size(item) > 0").distinct()
+             .withColumn("item_key", F.xxhash64("item_id", "item")))  # also of items without an id
 
     missing = lambda n: n - F.ceil(n * percent / 100)
     largest = F.pow(2, F.floor(F.log2(F.size("item"))) + 1) - 1  # of the item's partition: 1, 2-3, 4-7, 8-15, ...
-    probes = items.select("item_id", F.explode(F.slice(F.sort_array("item"), 1, (missing(largest) + 1).cast("int"))).alias("shingle"))
+    probes = items.select("item_key", F.explode(F.slice(F.sort_array("item"), 1, (missing(largest) + 1).cast("int"))).alias("shingle"))
     if probes.count() <= MOST_PROBES:
         probes = F.broadcast(probes)
     found = (keyed.select("text_key", F.explode(word_shingles(F.col("text"), words)).alias("shingle"))
-             .join(probes, "shingle").select("text_key", "item_id").distinct())
+             .join(probes, "shingle").select("text_key", "item_key").distinct())
 
     texts = keyed.join(found.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
     sets = texts.select("text_key", word_shingles(F.col("text"), words).alias("document"))
-    return (found.join(sets, "text_key").join(items, "item_id")
+    return (found.join(sets, "text_key").join(items, "item_key")
             .select("text_key", "item_id", F.size("item").alias("n_shingles"),
                     F.size(F.array_intersect("item", "document")).alias("n_shared"))
             .where(100 * F.col("n_shared") >= percent * F.col("n_shingles")))

@@ -135,6 +135,12 @@ def test_leaks_are_found_inside_long_texts(spark, docs):
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {3, 4, 5, 6, 7, 8}
 
 
+def test_leaked_items_need_no_id(spark, docs):
+    items = spark.createDataFrame([(None, " ".join(LONG.split()[20:60])), (None, "never seen words in this text")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(i, None) for i in (0, 1, 2, 9, 10)}
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == {3, 4, 5, 6, 7, 8}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
                                      F.repeat(F.lit("w "), (F.col("id") * 7 % 50).cast("int")).alias("text"))
