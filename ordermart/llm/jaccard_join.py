@@ -3,17 +3,15 @@
 An inverted index lists, per rare shingle, the sets that hold it.  Two kinds of
 set relations save most of the work that such an index would cause:
 
-* **Within a list**, sets are ordered by size and cut into blocks.  A set skips
-  every block whose sizes, or whose positions of the shared shingle, leave too
-  little room for the overlap that the threshold asks for.
-* **Between similar sets**, answers carry over.  Each list's first and last set
+* **Within a list**, sets are ordered by size.  A set is compared with larger
+  ones up to the first that is too large, and only if the positions of the
+  shared shingle leave room for the overlap that the threshold asks for.  Long
+  lists are cut into parts by set number, and every two parts meet in one place.
+* **Between similar sets**, answers carry over.  Sets found similar count as one:
   what is linked to one is reachable from all, so only sets of different groups
   are still compared, and a list that one group fills is skipped whole.  A first
   pass takes just enough pairs to span the groups that sketches call similar; a
   last one takes every pair that is still open.
-  Sets found similar then count as one:
-  what is linked to one is reachable from all, so only sets of different groups
-  are still compared, and a list that one group fills is skipped whole.
 
 Equal sets are one set from the start.  No pair above the threshold between
 different groups is missed: the indexed part of a set is long enough that two
