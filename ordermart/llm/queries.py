@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.decontamination import find_leaks
 from ordermart.llm.jaccard_join import jaccard_groups
 from ordermart.llm.lattice_lm import score_texts
+from ordermart.llm.license_scan import NAMES, NOTICES, find_templates
 from ordermart.llm.merkle import fingerprint_edits
 from ordermart.llm.mixing import mix_sources
 from ordermart.llm.pii import find_pii
@@ -18,6 +19,7 @@ from ordermart.llm.repeated_spans import remove_repeated_spans
 from ordermart.llm.tables import read_table
 from ordermart.llm.token_counts import count_tokens, read_vocabulary
 from ordermart.llm.toxicity import toxicity, toxicity_model
+from ordermart.llm.whitening import whiten
 
 
 def fold(folds: int = 5) -> Column:
@@ -84,3 +86,22 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     scores = score_texts(read_table(spark, folder, "documents"), fold() != 1, vocabulary, kind_col="lang")
     return scores.withColumn("held_out", fold() == 1)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names (``base_labels``) or also quotes (``labels``), and where names stand."""
+    found = find_templates(read_table(spark, folder, "documents"), NAMES + NOTICES)
+    names = F.filter("matches", lambda m: m["template"] < len(NAMES))
+    places = F.flatten(F.transform(names, lambda m: m["words"]))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+                        F.array_max(places).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first eight whitened components."""
+    return whiten(read_table(spark, folder, "embeddings"), components=8)
