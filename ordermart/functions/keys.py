@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import materialized
+
 BLOCK = 1 << 20
 
 
@@ -48,3 +50,19 @@ def next_keys_by_order(df: DataFrame, out: str, base: Column, order: list[Column
     (new calendar days of a date range, new category names).
     """
     return df.withColumn(out, base + F.row_number().over(Window.orderBy(*order)))
+
+
+def numbered(df: DataFrame, out: str, *order: str) -> DataFrame:
+    """Number the rows 0, 1, 2, ... in the order of some columns.
+
+    Spark sorts by ranges of all these columns, so no value of one of them can
+    fill a task.  The sorted rows are stored, and only how many each range holds
+    is added up, one row per range.
+    """
+    place = F.monotonically_increasing_id()  # the range above bit 33, the row in it below
+    rows = materialized(df.orderBy(*order).withColumn("_place", place), "numbered").withColumn("_range", F.shiftright("_place", 33))
+    counts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    return (rows.join(F.broadcast(starts), "_range")
+            .withColumn(out, F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1)).drop("_range", "_place", "_start"))

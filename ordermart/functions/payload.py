@@ -1,15 +1,13 @@
 """Typed fields of an order-line JSON payload.
 
-The payload is read once with ``from_json`` and a declared schema.  Integer
-fields are typed directly: Spark gives null for a value of another JSON type
-(a number written as a string, a fraction, a value out of range) while keeping
-the other fields.  Text, price and timestamp are read as VARIANT so that the
-JSON type can be checked exactly: text must be a JSON string, price and
-timestamp must be JSON numbers, and the timestamp keeps all its decimal digits
-so that digits below the microsecond are dropped, not rounded.
-
-Field names are matched exactly (case-sensitive); extra fields are ignored;
-when a name repeats, the last value wins.
+The payload is read once with ``from_json`` and a declared schema, each field as a
+VARIANT, which keeps the JSON type that was sent: an id written as text or with a
+fraction is not an id, and the timestamp keeps all its decimal digits, so that
+those below the microsecond are dropped and not rounded.
+
+Field names are matched exactly (case-sensitive) and extra fields are ignored.
+As many producers do, payloads may hold bare NaN and Infinity and may repeat a
+name; the last value counts, and a number that isn't finite is null.
 """
 
 from __future__ import annotations
@@ -17,25 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+PAYLOAD_SCHEMA = ("array<struct<order_id: variant, user_id: variant, product_id: variant, product_title: variant, "
+                  "category: variant, price: variant, quantity: variant, timestamp: variant>>")
+#: Stands behind the payload in an array.  Spark stops reading where a value ends, so
+#: only a payload that is one whole object has this as the second element.
+END = "end of payload"
 
-PAYLOAD_SCHEMA = (
-    "order_id BIGINT, user_id BIGINT, product_id BIGINT, "
-    "product_title VARIANT, category VARIANT, price VARIANT, "
-    "quantity INT, timestamp VARIANT, "
-    f"{CORRUPT} STRING"
-)
 
-# Variant type names of JSON numbers.
-_JSON_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+def _is(v: Column, json_type: str) -> Column:
+    """Whether a variant has a type; JSON integers that fit a long are BIGINT."""
+    return F.schema_of_variant(v) == F.lit(json_type)
 
 
-def _is_json_string(v: Column) -> Column:
-    return F.schema_of_variant(v) == F.lit("STRING")
-
-
-def _is_json_number(v: Column) -> Column:
-    return F.regexp_like(F.schema_of_variant(v), F.lit(_JSON_NUMBER))
+def _is_number(v: Column) -> Column:
+    return F.regexp_like(F.schema_of_variant(v), F.lit("^(BIGINT|DECIMAL|DOUBLE)"))
 
 
 def epoch_micros(seconds: Column) -> Column:
@@ -55,52 +48,34 @@ MIN_MICROS = -62_135_596_800_000_000
 MAX_MICROS = 253_402_300_799_999_999
 
 
-def parsed_payload(payload: Column) -> Column:
-    """``from_json`` struct of a payload (see module docs)."""
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
-
-
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the typed order-line columns of a payload column to ``df``.
 
     ``parse_ok`` is true when the payload is one JSON object; when it is false
     every field is null.  ``event_time`` is the timestamp's instant with digits
-    below the microsecond dropped.  The work is staged so that the JSON parse,
-    the object check and the exact timestamp are each computed once per row.
+    below the microsecond dropped.  The work is staged so that the JSON parse
+    and the exact timestamp are each computed once per row.
     """
-    raw = F.col(payload)
+    framed = F.concat(F.lit("["), F.col(payload), F.lit(f', {{"order_id": "{END}"}}]'))
+    read = F.from_json(framed, PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    end = F.try_variant_get(F.get("_read", F.lit(1))["order_id"], "$", "string")
+    whole = (F.size("_read") == 2) & F.get("_read", F.lit(0)).isNotNull() & (end == END)
     j = F.col("_j")
-    staged = df.withColumn("_j", parsed_payload(raw))
-    trimmed = F.btrim(raw, F.lit(" \t\r\n"))
-    braces = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-    # Spark stops reading at the end of the first object; as an array's content,
-    # a payload with anything after it has another length or none.
-    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
-    # A record Spark flags as corrupt is either not JSON at all or an object
-    # with a mistyped field; only the latter passes a strict JSON parse.
-    parse_ok = j.isNotNull() & braces & F.coalesce(alone, F.lit(False)) & (j[CORRUPT].isNull() | F.try_parse_json(raw).isNotNull())
-    ts_v = j["timestamp"]
-    staged = (staged.withColumn("parse_ok", parse_ok)
-              .withColumn("_ts", F.when(F.col("parse_ok") & _is_json_number(ts_v),
-                                        F.try_variant_get(ts_v, "$", "decimal(38,18)"))))
-
-    def when_ok(c: Column) -> Column:
-        return F.when(F.col("parse_ok"), c)
-
-    def text(v: Column) -> Column:
-        return when_ok(F.when(_is_json_string(v), F.variant_get(v, "$", "string")))
-
-    price_v = j["price"]
+    staged = (df.withColumn("_read", read).withColumn("parse_ok", F.coalesce(whole, F.lit(False)))
+              .withColumn("_j", F.when(F.col("parse_ok"), F.get("_read", F.lit(0))))
+              .withColumn("_ts", F.when(_is_number(j["timestamp"]), F.try_variant_get(j["timestamp"], "$", "decimal(38,18)"))))
+
+    def integer(name: str, kind: str) -> Column:
+        return F.when(_is(j[name], "BIGINT"), F.try_variant_get(j[name], "$", kind)).alias(name)
+
+    def text(name: str) -> Column:
+        return F.when(_is(j[name], "STRING"), F.variant_get(j[name], "$", "string")).alias(name)
+
+    price = F.when(_is_number(j["price"]), F.try_variant_get(j["price"], "$", "double"))
     fields = F.struct(
-        F.col("parse_ok"),
-        when_ok(j["order_id"]).alias("order_id"),
-        when_ok(j["user_id"]).alias("user_id"),
-        when_ok(j["product_id"]).alias("product_id"),
-        text(j["product_title"]).alias("product_title"),
-        text(j["category"]).alias("category"),
-        when_ok(F.when(_is_json_number(price_v), F.try_variant_get(price_v, "$", "double"))).alias("price"),
-        when_ok(j["quantity"]).alias("quantity"),
-        F.timestamp_micros(epoch_micros(F.col("_ts"))).alias("event_time"))
+        F.col("parse_ok"), integer("order_id", "long"), integer("user_id", "long"), integer("product_id", "long"),
+        text("product_title"), text("category"), F.when(F.abs(price) < float("inf"), price).alias("price"),
+        integer("quantity", "int"), F.timestamp_micros(epoch_micros(F.col("_ts"))).alias("event_time"))
     # The typed fields come out of a generator (one row in, one row out).
     # Filters on them therefore stay above it: the optimizer cannot push a
     # predicate such as "order_id is not null" below the parse, where it

@@ -12,14 +12,15 @@ would add, so they can be inspected or tested without touching the warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import bootstrap, dimensions, facts, orders, quality
-from ordermart.plans import marts, refresh, reports, views
-from ordermart.session import use_utc
+from ordermart.operators import bootstrap, dimensions, facts, fates, orders, quality
+from ordermart.plans import customers, cycle, marts, refresh, reports, views
+from ordermart.session import scratch_path, use_utc
 from ordermart.sources import topic
-from ordermart.sources.warehouse import read_table
+from ordermart.sources.warehouse import Warehouse, read_table
 from ordermart.streaming import revenue, runner
 
 
@@ -104,12 +105,18 @@ def top_customers_from_star(spark: SparkSession, base: str) -> DataFrame:
 
 # -- business panels over the marts ----------------------------------------------
 
+def _mart(spark: SparkSession, base: str, build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """A mart as last saved in the warehouse; built from the sales lines where none is saved."""
+    warehouse = Warehouse(spark, base)
+    return warehouse.read(build.__name__) if warehouse.exists(build.__name__) else build(spark, base)
+
+
 def _ltv(spark: SparkSession, base: str) -> DataFrame:
-    return customer_ltv(spark, base)
+    return _mart(spark, base, customer_ltv)
 
 
 def _perf(spark: SparkSession, base: str) -> DataFrame:
-    return product_performance(spark, base)
+    return _mart(spark, base, product_performance)
 
 
 def customer_segments(spark: SparkSession, base: str) -> DataFrame:
@@ -157,11 +164,11 @@ def best_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_history(spark: SparkSession, base: str) -> DataFrame:
-    return reports.sales_history(daily_sales(spark, base))
+    return reports.sales_history(_mart(spark, base, daily_sales))
 
 
 def daily_trend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_trend(daily_sales(spark, base))
+    return reports.daily_trend(_mart(spark, base, daily_sales))
 
 
 # -- the order topic and the fact load -----------------------------------------
@@ -319,11 +326,9 @@ def operations_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def business_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Every business panel as (panel, position, row), from freshly built marts."""
-    fact, product, user, date = _tables(spark, base, "fact_sales", "dim_product", "dim_user", "dim_date")
-    built = refresh.build_marts(fact, product, user, date)
-    return refresh.business_dashboard(fact, user, built["customer_ltv"], built["product_performance"],
-                                      built["daily_sales"])
+    """Every business panel as (panel, position, row), from the marts."""
+    fact, user = _tables(spark, base, "fact_sales", "dim_user")
+    return refresh.business_dashboard(fact, user, _ltv(spark, base), _perf(spark, base), _mart(spark, base, daily_sales))
 
 
 def late_order_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -334,3 +339,63 @@ def late_order_lines(spark: SparkSession, base: str) -> DataFrame:
 def price_vs_list_price(spark: SparkSession, base: str) -> DataFrame:
     """Per stored product: sale prices against the dimension's list price."""
     return views.price_vs_list_price(*_tables(spark, base, "fact_sales", "dim_product"))
+
+
+# -- whole runs and upkeep ------------------------------------------------------------
+
+def _copy(spark: SparkSession, base: str) -> Warehouse:
+    """A warehouse that starts with the tables of ``base`` and writes to scratch space."""
+    use_utc(spark)
+    return Warehouse(spark, base, target=scratch_path(spark, "warehouse"))
+
+
+def warehouse_refresh_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and revenue of every table after a complete run over all documents and messages."""
+    warehouse = _copy(spark, base)
+    return cycle.run_cycle(warehouse, _message_stream(spark, base), f"{warehouse.target}/checkpoint", "first-run", CALENDAR_START, CALENDAR_END)
+
+
+def rewrite_sales_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines and revenue per month of sale, after storing them by month."""
+    return cycle.rewrite_sales_by_month(_copy(spark, base))
+
+
+# -- what loads did, and what to do about it ----------------------------------------
+
+def _classified(spark: SparkSession, base: str) -> DataFrame:
+    return fates.classified_once(*_tables(spark, base, "order_messages", "dim_product", "dim_date"))
+
+
+def load_audit_by_batch(spark: SparkSession, base: str, batch_size: int = 10) -> DataFrame:
+    """What each batch of a replayed topic would insert, skip, reject and infer."""
+    return fates.audit_by_batch(_classified(spark, base), *_tables(spark, base, "fact_sales", "dim_user"), batch_size)
+
+
+def explain_revenue_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Messages and revenue by what the live stream and the warehouse made of them."""
+    return fates.revenue_gap(_classified(spark, base), *_tables(spark, base, "fact_sales"))
+
+
+def replay_quarantined_orders(spark: SparkSession, base: str) -> DataFrame:
+    """What becomes of refused messages once the calendar and the catalog are up to date."""
+    return fates.replayed_rejects(_classified(spark, base), *_tables(spark, base, "fact_sales"),
+                                  upsert_dim_product(spark, base), populate_dim_date(spark, base))
+
+
+def stale_mart_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Mart rows that a load of the whole topic makes out of date."""
+    fact, product, user, date = _tables(spark, base, "fact_sales", "dim_product", "dim_user", "dim_date")
+    loaded = facts.load_classified(_classified(spark, base), fact).facts
+    return refresh.stale_rows(refresh.build_marts(fact, product, user, date), fact.unionByName(loaded), date)
+
+
+# -- customers ------------------------------------------------------------------------
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers of each month's newcomers buy again later, and for how much."""
+    return customers.customer_retention(*_tables(spark, base, "fact_sales", "dim_date"))
+
+
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """The five products most often ordered together with each product."""
+    return customers.bought_together(*_tables(spark, base, "fact_sales", "dim_product"))

@@ -1,9 +1,9 @@
 """Initial or scheduled dimension load: calendar, products, users, categories.
 
 ``build_dimensions`` computes the four merged dimensions (categories from the
-upserted products).  ``run_bootstrap`` writes them: each dimension is written
-as a new version and swapped in atomically, and invalid documents are
-appended to quarantine tables under the load's identifier.  Re-running on the
+upserted products).  ``run_bootstrap`` writes them: each dimension as a new
+version that readers see only when it is complete, and invalid documents to
+quarantine tables under the load's identifier.  Re-running on the
 same documents rewrites the same keys and attribute values.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,32 +51,33 @@ def build_dimensions(spark: SparkSession, dim_date: DataFrame, dim_product: Data
 
 
 def dimension_counts(built: Dimensions) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dimension"), "rows")
-             for name, df in built.named()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts(dict(built.named()), "dimension")
+
+
+def row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """One row per table with its number of ``rows``; ``name`` is the column with the tables' names."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias(name), "rows") for table, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_bootstrap(warehouse: Warehouse, start: dt.date, end: dt.date, load_id: str) -> DataFrame:
-    """Load and swap in all four dimensions; returns their row counts."""
-    spark = warehouse.spark
-    load_time = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
-    built = build_dimensions(
-        spark, warehouse.read("dim_date"), warehouse.read("dim_product"), warehouse.read("product_feed"),
-        warehouse.read("dim_user"), warehouse.read("user_docs"), warehouse.read("dim_category"),
-        start, end, load_time)
-    warehouse.append_load("product_feed_rejects", built.product_rejects, load_id)
-    warehouse.append_load("user_docs_rejects", built.user_rejects, load_id)
-    # Categories come from the upserted products: swap products in first, then
-    # derive categories from the stored new version.
-    for name, df in built.named():
-        if name == "dim_category":
-            df = dimensions.add_new_categories(warehouse.read("dim_category"),
-                                               warehouse.read("dim_product"), load_time)
-        warehouse.replace(name, df)
-    return dimension_counts(Dimensions(
-        dim_date=warehouse.read("dim_date"), dim_product=warehouse.read("dim_product"),
-        dim_user=warehouse.read("dim_user"), dim_category=warehouse.read("dim_category"),
-        product_rejects=built.product_rejects, user_rejects=built.user_rejects))
+    """Load and swap in all four dimensions; returns their row counts.
+
+    Each dimension takes in the loads that were there when it was read.  Rows
+    appended later, such as placeholder users of a running fact load, stay.
+    """
+    load_time = F.lit(warehouse.spark.range(1).select(F.current_timestamp()).first()[0])
+    feed, docs = warehouse.read("product_feed"), warehouse.read("user_docs")
+    warehouse.append_load("product_feed_rejects", dimensions.quarantine_product_feed(feed), load_id)
+    warehouse.append_load("user_docs_rejects", dimensions.quarantine_user_docs(docs), load_id)
+    # Categories come last, from the products as stored.
+    steps = {
+        "dim_date": lambda stored: dimensions.populate_dim_date(warehouse.spark, stored, start, end),
+        "dim_product": lambda stored: dimensions.upsert_dim_product(stored, feed, load_time),
+        "dim_user": lambda stored: dimensions.upsert_dim_user(stored, docs, load_time),
+        "dim_category": lambda stored: dimensions.add_new_categories(stored, warehouse.read("dim_product"), load_time),
+    }
+    for name, step in steps.items():
+        loads = warehouse.loads(name)
+        warehouse.replace(name, step(warehouse.read(name, loads)), merged=loads)
+    return row_counts({name: warehouse.read(name) for name in steps}, "dimension")

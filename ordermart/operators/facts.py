@@ -42,7 +42,11 @@ _CARRIED = ["user_id", "quantity", "unit_price", "revenue", "date_id"]
 
 def classify_messages(messages: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every message with its parsed fields, money, date key and ``reason`` (null if valid)."""
-    parsed = parse_messages(messages)
+    return judged(parse_messages(messages), dim_product, dim_date)
+
+
+def judged(parsed: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """``classify_messages`` over parsed messages."""
     d = (parsed
          .withColumn("unit_price", to_price(F.col("price")))
          .withColumn("revenue", to_line_revenue(F.col("price"), F.col("quantity")))
@@ -67,13 +71,18 @@ def rejected_events(classified: DataFrame) -> DataFrame:
             .select("msg_partition", "msg_offset", "payload", "reason"))
 
 
+def quarantined(classified: DataFrame) -> DataFrame:
+    """Rejected messages as stored: with their arrival time, so that they can be loaded later."""
+    return (classified.where(F.col("reason").isNotNull())
+            .select("msg_partition", "msg_offset", "msg_time", "payload", "reason"))
+
+
 @dataclass
 class FactLoad:
     """The outputs of one load over a set of messages."""
 
     classified: DataFrame
     facts: DataFrame
-    first_of_pairs: DataFrame
     new_lines: DataFrame | None = None  # the loaded lines before keys are assigned
 
     def rejects(self) -> DataFrame:
@@ -107,18 +116,21 @@ def stored_pairs(fact: DataFrame) -> DataFrame:
 
 
 def load_facts(messages: DataFrame, fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
-               load_time: Column | None = None, history_pairs: DataFrame | None = None,
-               sale_id_base: Column | None = None) -> FactLoad:
+               load_time: Column | None = None, history_pairs: DataFrame | None = None, last_sale_id: int | None = None) -> FactLoad:
     """Classify messages and build the sales lines they add to ``fact``.
 
     ``history_pairs`` may replace the stored pairs the load is checked against
-    (the streaming loader passes a copy already cut down to its batch's keys).
-    New ``sale_id`` values continue after the largest stored one (or after
-    ``sale_id_base`` when the caller already knows it), numbered in topic
-    order (partition, offset).
+    (the streaming loader passes those of its batch only).  New ``sale_id``
+    values continue after the largest stored one, or after ``last_sale_id`` if
+    the caller knows it, numbered in topic order (partition, offset).
     """
+    return load_classified(classify_messages(messages, dim_product, dim_date), fact, load_time, history_pairs, last_sale_id)
+
+
+def load_classified(classified: DataFrame, fact: DataFrame, load_time: Column | None = None,
+                    history_pairs: DataFrame | None = None, last_sale_id: int | None = None) -> FactLoad:
+    """``load_facts`` over messages that are classified already."""
     load_time = F.current_timestamp() if load_time is None else load_time
-    classified = classify_messages(messages, dim_product, dim_date)
     valid = classified.where(F.col("reason").isNull())
     arrival = ["msg_time", "msg_partition", "msg_offset"]
 
@@ -127,19 +139,18 @@ def load_facts(messages: DataFrame, fact: DataFrame, dim_product: DataFrame, dim
     # its unique topic position) and never matches a stored pair.
     solo = F.when(F.col("product_id").isNull(), F.struct("msg_partition", "msg_offset"))
     first = (valid.groupBy("order_id", "product_id", solo.alias("_solo"))
-             .agg(F.min(F.struct(*arrival, *_CARRIED)).alias("w"), F.count(F.lit(1)).alias("copies")))
+             .agg(F.min(F.struct(*arrival, *_CARRIED)).alias("w")))
     pairs = stored_pairs(fact) if history_pairs is None else history_pairs
     new_first = first.join(pairs, ["order_id", "product_id"], "left_anti")
     loaded = new_first.select("order_id", "product_id", *[F.col(f"w.{c}").alias(c)
                                                            for c in arrival + _CARRIED])
 
-    if sale_id_base is None:
-        sale_id_base = fact.agg(F.max("sale_id")).scalar()
-    base = F.coalesce(sale_id_base, F.lit(0)).cast("long")
+    largest = fact.agg(F.max("sale_id")).scalar() if last_sale_id is None else F.lit(last_sale_id)
+    base = F.coalesce(largest, F.lit(0)).cast("long")
     keyed = with_sequence(loaded, "sale_id", base, group="msg_partition", position="msg_offset")
     facts = keyed.select("sale_id", "order_id", "user_id", "product_id", "date_id", "quantity",
                           "unit_price", "revenue", load_time.alias("created_at"))
-    return FactLoad(classified=classified, facts=facts, first_of_pairs=first, new_lines=loaded)
+    return FactLoad(classified=classified, facts=facts, new_lines=loaded)
 
 
 def infer_missing_users(messages: DataFrame, dim_user: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.payload import parse_payloads
@@ -40,12 +43,14 @@ def parse_order_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).select(*POSITION, *PARSED_FIELDS)
 
 
+def is_complete() -> Column:
+    """Whether a parsed message is a JSON object with all eight wire fields."""
+    return F.col("parse_ok") & reduce(and_, (F.col(c).isNotNull() for c in COMPLETE_FIELDS))
+
+
 def complete_lines(parsed: DataFrame) -> DataFrame:
     """Parsed JSON objects with all eight wire fields present."""
-    cond = F.col("parse_ok")
-    for c in COMPLETE_FIELDS:
-        cond = cond & F.col(c).isNotNull()
-    return parsed.where(cond)
+    return parsed.where(is_complete())
 
 
 def publish_order_events(messages: DataFrame) -> DataFrame:
@@ -56,8 +61,6 @@ def publish_order_events(messages: DataFrame) -> DataFrame:
     gives the same values.
     """
     lines = complete_lines(parse_messages(messages))
-    # JSON has no infinite numbers, so such a price could not be read back.
-    lines = lines.where(F.abs("price") < F.lit(float("inf")))
     seconds = (F.unix_micros("event_time").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
     value = F.to_json(F.struct(
         F.col("order_id"), F.col("user_id"), F.col("product_id"), F.col("product_title"),

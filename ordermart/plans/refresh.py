@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.keys import with_sequence
 from ordermart.functions.money import rounded_ratio
+from ordermart.operators.bootstrap import row_counts
 from ordermart.plans import marts, reports
 from ordermart.sources.warehouse import Warehouse
 
@@ -31,19 +32,14 @@ def build_marts(fact: DataFrame, dim_product: DataFrame, dim_user: DataFrame, di
 
 
 def mart_counts(built: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
-             for name, df in built.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts(built, "mart")
 
 
 def refresh_marts(warehouse: Warehouse, names: Iterable[str] | None = None) -> DataFrame:
     """Rebuild the named marts and swap each in atomically; returns their row counts.
 
-    Each mart is written as a new table version and the catalog table is
-    repointed in one step, so concurrent readers see the old or the new mart.
+    Each mart is written as a new version, so concurrent readers see the old or
+    the new mart.
     """
     built = build_marts(warehouse.read("fact_sales"), warehouse.read("dim_product"),
                         warehouse.read("dim_user"), warehouse.read("dim_date"), names)
@@ -219,9 +215,45 @@ def business_dashboard(fact: DataFrame, dim_user: DataFrame, ltv: DataFrame, per
     ])
 
 
-def refresh_business_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the marts, then compute every business panel from the stored marts."""
-    refresh_marts(warehouse)
+def saved_business_dashboard(warehouse: Warehouse) -> DataFrame:
+    """Every business panel, read from the marts as last refreshed."""
     return business_dashboard(warehouse.read("fact_sales"), warehouse.read("dim_user"),
                               warehouse.read("customer_ltv"), warehouse.read("product_performance"),
                               warehouse.read("daily_sales"))
+
+
+# -- marts against the warehouse ------------------------------------------------
+
+#: Per mart: its key, orders and revenue.
+_MEASURES = {
+    "daily_sales": ("full_date", "total_orders", "total_revenue"),
+    "customer_ltv": ("user_id", "lifetime_orders", "lifetime_value"),
+    "product_performance": ("product_id", "times_ordered", "total_revenue"),
+}
+
+
+def stale_rows(saved: dict[str, DataFrame], fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Rows of saved marts whose orders or revenue no longer follow from the warehouse.
+
+    Also finds rows that a mart lacks, and those whose key has no sales any
+    more.  A mart's row without a key is compared like any other.  Orders and
+    revenue per key are all that is computed anew, not the marts.
+    """
+    lines = marts.loaded_lines(fact).join(F.broadcast(dim_date.select("date_id", "full_date")), "date_id", "left")
+    found = []
+    for mart, (key, orders, revenue) in _MEASURES.items():
+        current = lines.groupBy(F.col(key).cast("string").alias("row_key")).agg(
+            F.countDistinct("order_id").alias("current_orders"), F.sum("revenue").cast("decimal(22,2)").alias("current_revenue"))
+        old = saved[mart].select(F.col(key).cast("string").alias("saved_key"), F.col(orders).alias("saved_orders"),
+                                 F.col(revenue).cast("decimal(22,2)").alias("saved_revenue"))
+        both = old.join(current, F.col("saved_key").eqNullSafe(F.col("row_key")), "full_outer")
+        # Orders are never null where a side has the key.
+        differs = ~(F.col("saved_orders").eqNullSafe(F.col("current_orders")) & F.col("saved_revenue").eqNullSafe(F.col("current_revenue")))
+        found.append(both.where(differs).select(F.lit(mart).alias("mart"), F.coalesce("saved_key", "row_key").alias("row_key"),
+                                                "saved_orders", "current_orders", "saved_revenue", "current_revenue"))
+    return _union(found)
+
+
+def stale_mart_rows(warehouse: Warehouse) -> DataFrame:
+    """``stale_rows`` of the marts as they are saved; none right after a refresh."""
+    return stale_rows({mart: warehouse.read(mart) for mart in MARTS}, warehouse.read("fact_sales"), warehouse.read("dim_date"))

@@ -134,13 +134,31 @@ USER_TEXT_LIMITS = {
 }
 CATEGORY_NAME_LIMIT = 100
 
-# Tables written only by loads (quarantines and the load audit).
+# Tables written only by loads: quarantines, audits and the lookup of stored pairs.
 REJECTED_ORDER_EVENTS = T.StructType([
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
+    T.StructField("msg_time", T.TimestampType()),
     T.StructField("payload", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+SETTLED_ORDER_EVENTS = T.StructType([
+    T.StructField("msg_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+])
+SALES_PAIRS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("buckets", T.IntegerType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+LOAD_RUNS = T.StructType([
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("seconds", T.DoubleType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("messages_per_second", T.DoubleType()),
+    T.StructField("error", T.StringType()),
+])
 ORDER_LOAD_AUDIT = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("rows", T.LongType()),
@@ -159,6 +177,9 @@ USER_DOCS_REJECTS = T.StructType([
 ])
 TABLES.update({
     "rejected_order_events": REJECTED_ORDER_EVENTS,
+    "settled_order_events": SETTLED_ORDER_EVENTS,
+    "sales_pairs": SALES_PAIRS,
+    "load_runs": LOAD_RUNS,
     "order_load_audit": ORDER_LOAD_AUDIT,
     "product_feed_rejects": PRODUCT_FEED_REJECTS,
     "user_docs_rejects": USER_DOCS_REJECTS,

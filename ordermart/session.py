@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -69,6 +69,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/ordermart/{purpose}/{uuid.uuid4().hex}"
 
 
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared scratch folder and read it back.
+
+    What several later steps need is then computed once, and outlives any executor.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,6 +91,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing files and folders that match a pattern with ``*``."""
+    hpath, fs = _hadoop_path(spark, pattern)
+    return [str(status.getPath()) for status in fs.globStatus(hpath) or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, such as a list of loads."""
+    hpath, fs = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; one that exists is an error."""
+    hpath, fs = _hadoop_path(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder)."""
     hpath, fs = _hadoop_path(spark, path)

@@ -1,43 +1,49 @@
-"""The warehouse: named tables under one root folder.
-
-A table ``name`` is read from ``<root>/<name>.parquet`` (a file or a folder of
-Parquet files).  Jobs that write keep the stored history read-only and add
-their output beside it:
-
-* ``replace`` writes a whole new version of a table (a dimension, a mart) to
-  a fresh folder and then repoints the catalog table at it with one
-  ``ALTER TABLE ... SET LOCATION``.  Readers of the catalog table see the old
-  or the new version, never a partial one.
-* ``append_load`` adds rows of one load (facts, rejects, audit records) in a
-  partition named by the load identifier, once: a retried micro-batch finds
-  its partition already committed and skips the write, so rows are never
-  added twice and nothing stored is ever overwritten.  ``read`` returns the
-  stored table plus every appended load.
+"""The warehouse: named tables, their versions and the loads added to them.
+
+A table starts as ``<root>/<name>.parquet`` (a file or a folder), which is never
+changed.  Everything written later lies under ``<target>/<name>``:
+
+* ``version=<time>``: the whole table, written anew.  The latest complete version
+  is the table, so readers see the old or the new one, never a mix.
+* ``loads/load_id=<id>/attempt=<attempt>``: the rows of one load.  A load that is
+  already there is skipped, so a repeated batch adds nothing.
+
+A folder counts from the moment Spark marks it as successfully written; what a
+crash leaves behind is ignored.  A version names the loads whose rows it already
+holds.  Loads that came in while it was written are therefore still added to it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.schemas import TABLES
-from ordermart.session import path_exists
+from ordermart.session import matching_paths, read_text, write_text
 
 LOAD_ID = "load_id"
+#: Rows of these tables are told apart by a key: a version's row wins over an appended one.
+KEYS = {"dim_user": "user_id"}
+_MERGED = "_merged_loads"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the table's declared column order."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return _declared(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)
+
+
+def _declared(df: DataFrame, name: str) -> DataFrame:
     schema = TABLES.get(name)
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    if schema is None:
+        return df
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _load_ident(load_id: str) -> str:
@@ -53,11 +59,10 @@ def _ident(name: str) -> str:
 
 
 class Warehouse:
-    """Tables stored under ``root``; new versions and loads go under ``target``.
+    """Tables that start under ``root``; versions and loads go under ``target``.
 
-    ``root`` may be read-only.  ``target`` (default: ``root``) receives table
-    versions and appended loads.  ``database`` names the catalog database that
-    holds the swappable tables (default: the current one).
+    ``root`` may be read-only; ``target`` is ``root`` by default.  With a
+    ``database``, every new version also becomes the catalog table of its name.
     """
 
     def __init__(self, spark: SparkSession, root: str, target: str | None = None,
@@ -67,64 +72,93 @@ class Warehouse:
         self.target = (target or root).rstrip("/")
         self.database = database
 
-    # -- names -------------------------------------------------------------
-    def _qualified(self, name: str) -> str:
-        name = _ident(name)
-        return f"{_ident(self.database)}.{name}" if self.database else name
+    # -- places ------------------------------------------------------------
+    def _complete(self, pattern: str) -> list[str]:
+        """Successfully written folders that match a pattern, in order of their names."""
+        done = "/_SUCCESS"
+        return sorted(path[:-len(done)] for path in matching_paths(self.spark, f"{self.target}/{pattern}{done}"))
 
-    def _in_catalog(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(name))
+    def version(self, name: str) -> str | None:
+        """Folder of the latest version of a table, if one was written."""
+        versions = self._complete(f"{_ident(name)}/version=*")
+        return versions[-1] if versions else None
 
     def location(self, name: str) -> str:
-        """Folder of the current stored version of a table."""
-        if self._in_catalog(name):
-            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(name)}").collect()
-            for r in rows:
-                if r[0] == "Location":
-                    return r[1]
-        return f"{self.root}/{_ident(name)}.parquet"
-
-    def loads_path(self, name: str) -> str:
-        """Appended loads belong to the current version and start empty after a swap."""
-        if self._in_catalog(name):
-            return f"{self.location(name)}__loads"
-        return f"{self.target}/{_ident(name)}__loads"
+        """Folder or file that holds a table without its later loads."""
+        return self.version(name) or f"{self.root}/{_ident(name)}.parquet"
+
+    def exists(self, name: str) -> bool:
+        return bool(self.version(name) or matching_paths(self.spark, f"{self.root}/{_ident(name)}.parquet"))
+
+    def _merged(self, name: str) -> list[str]:
+        version = self.version(name)
+        return read_text(self.spark, f"{version}/{_MERGED}").split() if version else []
+
+    def _load_folders(self, name: str, load_id: str = "*") -> dict[str, str]:
+        folders = {}
+        for path in self._complete(f"{_ident(name)}/loads/{LOAD_ID}={load_id}/attempt=*"):
+            folders.setdefault(path.rsplit(f"{LOAD_ID}=", 1)[1].split("/")[0], path)
+        return folders
+
+    def loads(self, name: str) -> list[str]:
+        """Ids of all complete loads of a table, also of those in its latest version."""
+        return sorted({*self._load_folders(name), *self._merged(name)})
 
     # -- reads ---------------------------------------------------------------
-    def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
-        """The current version of a table, including every appended load.
+    def read(self, name: str, loads: Iterable[str] | None = None, exclude_load: str | None = None) -> DataFrame:
+        """A table with its loads: all, or only those named in ``loads``.
 
-        ``exclude_load`` leaves out one load's rows, so that a retried load
-        sees the table as it was before its first attempt.
+        ``exclude_load`` leaves out one load, so that its repetition sees the
+        table as the first attempt did.
         """
-        if self._in_catalog(name):
-            base = self.spark.table(self._qualified(name))
-        else:
-            base = read_table(self.spark, self.root, name)
-        if name not in TABLES or not path_exists(self.spark, self.loads_path(name)):
+        base = _declared(self.stored(name), name)
+        merged = set(self._merged(name))
+        later = [i for i in self._load_folders(name) if i not in merged and i != exclude_load and (loads is None or i in loads)]
+        if not later:
             return base
-        appended = self.read_loads(name)
-        if exclude_load is not None:
-            appended = appended.where(F.col(LOAD_ID) != F.lit(exclude_load))
-        return base.unionByName(appended.drop(LOAD_ID).select(*base.columns))
-
-    def read_loads(self, name: str) -> DataFrame:
-        """Only the appended loads of a table, with their ``load_id`` (maybe none)."""
-        schema = T.StructType(list(TABLES[name].fields) + [T.StructField(LOAD_ID, T.StringType())])
-        loads = self.loads_path(name)
-        if not path_exists(self.spark, loads):
+        added = self.read_loads(name, later).select(*base.columns)
+        if name in KEYS:
+            added = added.join(base.select(KEYS[name]), KEYS[name], "left_anti").select(*base.columns)
+        return base.unionByName(added)
+
+    def stored(self, name: str) -> DataFrame:
+        """The latest version alone, with the columns it is partitioned by."""
+        version = self.version(name)
+        if version is None:
+            return read_table(self.spark, self.root, name)
+        reader = self.spark.read
+        return (reader.schema(TABLES[name]) if name in TABLES else reader).parquet(version)
+
+    def read_loads(self, name: str, loads: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a table's loads with their ``load_id``: all, or those named."""
+        schema = T.StructType([*TABLES[name].fields, T.StructField(LOAD_ID, T.StringType())])
+        folders = self._load_folders(name)
+        paths = [folders[i] for i in (folders if loads is None else loads) if i in folders]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(loads)
+        return self.spark.read.schema(schema).option("basePath", f"{self.target}/{name}/loads").parquet(*paths).drop("attempt")
+
+    def sales_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        """Sales lines of the days from ``start`` to ``end``, with their ``full_date``.
+
+        Once the sales lines are stored by month, only the months of these days
+        are read, and the loads added since.
+        """
+        days = self.read("dim_date").where(F.col("full_date").between(start, end)).select("date_id", "full_date")
+        fact = self.stored("fact_sales")
+        if "sale_month" in fact.columns:
+            fact = fact.where(F.col("sale_month").between(100 * start.year + start.month, 100 * end.year + end.month))
+        later = self.read_loads("fact_sales", set(self.loads("fact_sales")) - set(self._merged("fact_sales")))
+        columns = TABLES["fact_sales"].names
+        return fact.select(*columns).unionByName(later.select(*columns)).join(F.broadcast(days), "date_id")
 
     # -- catalog ---------------------------------------------------------------
     def create_tables(self, names: tuple[str, ...] = ("dim_product", "dim_user", "dim_date",
                                                      "dim_category", "fact_sales")) -> None:
-        """Create empty catalog tables with the declared schemas where absent."""
+        """Create empty tables with the declared schemas where absent."""
         for name in names:
-            if self._in_catalog(name):
-                continue
-            empty = self.spark.createDataFrame([], TABLES[name])
-            self.replace(name, empty)
+            if not self.exists(name):
+                self.replace(name, self.spark.createDataFrame([], TABLES[name]))
 
     def register_views(self) -> list[str]:
         """Expose the staging view and summary views to SQL under their names."""
@@ -143,30 +177,35 @@ class Warehouse:
         return sorted(registered)
 
     # -- writes --------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next version of ``name`` and swap it in atomically."""
-        version = f"{self.target}/{_ident(name)}__v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(version)
-        qualified = self._qualified(name)
-        if self._in_catalog(name):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
-            self.spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{version}'")
+    def replace(self, name: str, df: DataFrame, merged: Iterable[str] = (), partition_by: Iterable[str] = ()) -> str:
+        """Write ``df`` as the next version of a table; returns its folder.
+
+        ``merged`` names the loads whose rows ``df`` holds already: those the
+        caller has read, so that rows appended meanwhile are neither lost nor
+        doubled.
+        """
+        version = f"{self.target}/{_ident(name)}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        write_text(self.spark, f"{version}/{_MERGED}", "\n".join(merged))
+        df.write.mode("append").partitionBy(*partition_by).parquet(version)
+        if self.database:
+            table = f"{_ident(self.database)}.{name}"
+            if self.spark.catalog.tableExists(table):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+                self.spark.sql(f"REFRESH TABLE {table}")
+            else:
+                self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
         return version
 
     def has_load(self, name: str, load_id: str) -> bool:
-        return path_exists(self.spark, f"{self.loads_path(name)}/{LOAD_ID}={_load_ident(load_id)}")
+        return bool(self._load_folders(name, _load_ident(load_id))) or load_id in self._merged(name)
 
-    def append_load(self, name: str, df: DataFrame, load_id: str) -> bool:
+    def append_load(self, name: str, df: DataFrame, load_id: str, partition_by: Iterable[str] = ()) -> bool:
         """Add one load's rows once; returns False when that load is already stored.
 
-        A load's partition appears when its write job commits, so a retried
-        load finds it and skips the write instead of adding the rows again;
-        nothing already stored is ever replaced or removed.
+        Every attempt writes to a folder of its own, and an unfinished one is
+        never read.
         """
         if self.has_load(name, load_id):
             return False
-        out = df.withColumn(LOAD_ID, F.lit(_load_ident(load_id)))
-        out.write.mode("append").partitionBy(LOAD_ID).parquet(self.loads_path(name))
+        df.write.partitionBy(*partition_by).parquet(f"{self.target}/{name}/loads/{LOAD_ID}={load_id}/attempt={uuid.uuid4().hex}")
         return True

@@ -1,119 +1,111 @@
 """The continuous fact load: topic -> validated sales lines in the warehouse.
 
-Each micro-batch is one load with identifier ``<stream>-<batch id>``:
+Each micro-batch is one load.  It is parsed and judged once, and then written
+step by step:
 
-1. placeholder users for unknown user ids are appended to ``dim_user``
-   (before any fact that names them);
-2. the batch's new sales lines are appended to ``fact_sales``;
+1. placeholder users for unknown user ids go to ``dim_user`` (before any fact
+   that names them);
+2. new sales lines go to ``fact_sales``, their pairs to ``sales_pairs``;
 3. rejected messages go to ``rejected_order_events`` with their reason;
-4. one audit record per outcome goes to ``order_load_audit``.
-
-Every write lands in the partition of the load's identifier, once, and the
-load reads the warehouse *without* its own partition.  A replayed micro-batch
-(after a failure, or a restart from the checkpoint) finds the partitions its
-earlier attempt committed and skips them, writes only what is missing, and
-never adds a row twice.  The source offsets in the checkpoint make sure no message is skipped.
-One loader writes to a warehouse at a time.
-
-Checking the batch's (order_id, product_id) pairs against all stored facts
-would shuffle the whole fact history on every micro-batch.  Instead the
-stored facts are first cut to the batch's order-id range (a literal filter
-that Parquet row-group statistics turn into skipped reads; loads write their
-facts sorted by order id), and when the batch holds at most
-``broadcast_pairs`` pairs (counted on the batch itself) the remaining stored
-pairs are semi-joined with the broadcast batch pairs, so only matching
-history rows move.
+4. one record per outcome goes to ``order_load_audit``, and the batch's duration
+   and rate, or its error, to ``load_runs``.
+
+Every step writes its load's rows once, and the load reads the warehouse without
+them.  A batch that is repeated after a failure therefore writes only what is
+missing and never adds a row twice.  The checkpoint makes sure that no message is
+skipped.  One loader writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators import facts
+from ordermart.schemas import TABLES
+from ordermart.sources import pairs
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming import runner
 
-BROADCAST_PAIRS = 2_000_000
+#: Messages of these reasons may be accepted later, once catalog or calendar know more.
+CURABLE = ("unknown_product", "no_date")
 
 
 class FactLoader:
     """``foreachBatch`` function that loads one micro-batch of topic records."""
 
-    def __init__(self, warehouse: Warehouse, stream_name: str = "orders",
-                 broadcast_pairs: int = BROADCAST_PAIRS):
+    def __init__(self, warehouse: Warehouse, stream_name: str = "orders"):
         self.warehouse = warehouse
         self.stream_name = stream_name
-        self.broadcast_pairs = broadcast_pairs
-        self._max_sale_id: int | None = None
+        self._last_sale_id: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.load(batch, f"{self.stream_name}-{batch_id}")
+        # The query's own id keeps apart streams that started from different checkpoints.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        self.load(batch, "-".join(filter(None, [self.stream_name, query, f"{batch_id:09d}"])))
 
     def load(self, messages: DataFrame, load_id: str) -> DataFrame:
         """Load a set of topic records as one load; returns its audit rows."""
+        wh, started = self.warehouse, time.time()
+        if not wh.has_load("order_load_audit", load_id):
+            try:
+                self._load(messages, load_id)
+            except Exception as error:
+                self._record(f"{load_id}.failed-{uuid.uuid4().hex[:8]}", started, None, str(error))
+                raise
+        audit = wh.read_loads("order_load_audit", [load_id])
+        self._record(load_id, started, audit.where("outcome = 'received'").first()["rows"], None)
+        return audit
+
+    def _load(self, messages: DataFrame, load_id: str) -> None:
         wh = self.warehouse
-        spark = messages.sparkSession
-        load_time = F.timestamp_micros(F.lit(time.time_ns() // 1_000))
-        messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = facts.classify_messages(messages, wh.read("dim_product"), wh.read("dim_date")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            dim_user = wh.read("dim_user", exclude_load=load_id)
-            fact = wh.read("fact_sales", exclude_load=load_id)
-            product, date = wh.read("dim_product"), wh.read("dim_date")
-
-            new_users = facts.with_timestamps(facts.infer_missing_users(messages, dim_user), load_time)
-            wh.append_load("dim_user", new_users, load_id)
-
-            history = self._history_pairs(messages, fact, product, date)
-            if self._max_sale_id is None:
-                # Scanned once per loader; later batches carry it forward.
-                self._max_sale_id = fact.agg(F.max("sale_id")).first()[0] or 0
-            load = facts.load_facts(messages, fact, product, date, load_time, history_pairs=history,
-                                    sale_id_base=F.lit(self._max_sale_id))
-            # Sorted by order id inside each file, so the next loads' range
-            # filters skip most row groups of this one.
-            wh.append_load("fact_sales", load.facts.sortWithinPartitions("order_id"), load_id)
-            wh.append_load("rejected_order_events", load.rejects(), load_id)
-            # The audit counts what this load actually stored.
-            written = facts.FactLoad(classified=load.classified, facts=self._own_rows("fact_sales", load_id),
-                                     first_of_pairs=load.first_of_pairs)
-            wh.append_load("order_load_audit", written.audit(self._own_rows("dim_user", load_id)), load_id)
-            newest = self._own_rows("fact_sales", load_id).agg(F.max("sale_id")).first()[0]
-            self._max_sale_id = max(self._max_sale_id, newest or 0)
+            self.store(classified, load_id)
+            wh.append_load("rejected_order_events", facts.quarantined(classified), load_id)
+            # The audit counts what this load has stored.
+            written = facts.FactLoad(classified, wh.read_loads("fact_sales", [load_id]))
+            wh.append_load("order_load_audit", written.audit(wh.read_loads("dim_user", [load_id])), load_id)
         finally:
-            messages.unpersist()
-        return spark.read.parquet(wh.loads_path("order_load_audit")).where(F.col("load_id") == load_id)
-
-    def _own_rows(self, name: str, load_id: str) -> DataFrame:
-        rows = self.warehouse.read_loads(name)
-        return rows.where(F.col("load_id") == load_id).drop("load_id")
-
-    def _history_pairs(self, messages: DataFrame, fact: DataFrame, product: DataFrame,
-                       date: DataFrame) -> DataFrame:
-        batch_pairs = (facts.classify_messages(messages, product, date)
-                       .where(F.col("reason").isNull() & F.col("product_id").isNotNull())
-                       .select("order_id", "product_id").distinct())
-        stats = batch_pairs.agg(F.count(F.lit(1)).alias("n"), F.min("order_id").alias("lo"),
-                                F.max("order_id").alias("hi")).first()
-        if stats.n == 0:
-            return facts.stored_pairs(fact).limit(0)
-        # A literal range on order_id reaches the Parquet scan, so row groups
-        # whose order ids lie outside the batch's range are skipped.
-        stored = facts.stored_pairs(fact.where(F.col("order_id").between(stats.lo, stats.hi)))
-        if stats.n <= self.broadcast_pairs:
-            return stored.join(F.broadcast(batch_pairs), ["order_id", "product_id"], "left_semi")
-        return stored
+            classified.unpersist()
+
+    def store(self, classified: DataFrame, load_id: str) -> None:
+        """Add the users and the sales lines that classified messages bring."""
+        wh = self.warehouse
+        load_time = F.timestamp_micros(F.lit(time.time_ns() // 1_000))
+        users = facts.missing_users(classified, wh.read("dim_user", exclude_load=load_id))
+        wh.append_load("dim_user", facts.with_timestamps(users, load_time), load_id)
+        if not wh.has_load("fact_sales", load_id):
+            if self._last_sale_id is None:  # all sales are searched once per loader
+                self._last_sale_id = _last_sale_id(wh.read("fact_sales"))
+            known = pairs.stored_among(wh, facts.stored_pairs(classified.where("reason IS NULL")))
+            load = facts.load_classified(classified, wh.read("fact_sales"), load_time, known, self._last_sale_id)
+            wh.append_load("fact_sales", load.facts.sortWithinPartitions("order_id"), load_id)
+            self._last_sale_id = max(self._last_sale_id, _last_sale_id(wh.read_loads("fact_sales", [load_id])))
+        pairs.add_pairs(wh, load_id)
+
+    def _record(self, run_id: str, started: float, messages: int | None, error: str | None) -> None:
+        seconds = time.time() - started
+        run = (int(started * 1e6), seconds, messages, None if messages is None else messages / seconds, error)
+        row = self.warehouse.spark.createDataFrame([run], "started long, seconds double, messages long, messages_per_second double, error string")
+        row = row.withColumn("started", F.timestamp_micros("started")).withColumnRenamed("started", "started_at")
+        self.warehouse.append_load("load_runs", row.select(*TABLES["load_runs"].names), run_id)
+
+
+def _last_sale_id(sales: DataFrame) -> int:
+    return sales.agg(F.max("sale_id")).first()[0] or 0
 
 
 def start_fact_load(warehouse: Warehouse, stream: DataFrame, checkpoint: str, stream_name: str = "orders",
                     available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Start the continuous load of a topic stream into the warehouse."""
     loader = FactLoader(warehouse, stream_name)
-    return runner.start(stream, loader, checkpoint, "append", name=f"fact-load-{stream_name}",
+    return runner.start(stream, loader, checkpoint, "append", name=f"fact-load-{stream_name}-{uuid.uuid4().hex[:8]}",
                         available_now=available_now, processing_time=processing_time)
 
 
@@ -123,14 +115,33 @@ def audit_totals(warehouse: Warehouse) -> DataFrame:
     return audit.groupBy("outcome").agg(F.sum("rows").cast("long").alias("rows"))
 
 
-def load_progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch: input rows, rows per second and duration, from the query's progress.
+def load_runs(warehouse: Warehouse) -> DataFrame:
+    """Start, duration and rate of every load, and the error of every failed attempt."""
+    return warehouse.read_loads("load_runs").orderBy("started_at")
+
+
+# -- messages refused earlier ----------------------------------------------------
+
+def quarantine(warehouse: Warehouse) -> DataFrame:
+    """Refused messages that no replay has settled."""
+    settled = warehouse.read_loads("settled_order_events").select("msg_partition", "msg_offset")
+    return warehouse.read_loads("rejected_order_events").join(settled, ["msg_partition", "msg_offset"], "left_anti")
 
-    The progress records are kept by Spark for the last batches of a running
-    query (one small record each), so this is a short table.
+
+def replay_quarantine(warehouse: Warehouse, load_id: str) -> DataFrame:
+    """Try refused messages again against today's catalog and calendar.
+
+    Only reasons that these can cure are tried.  Messages that are valid now
+    are loaded or found to be stored, and leave the quarantine either way, so a
+    second replay adds nothing.  A failed replay must be repeated under its own
+    ``load_id``.  Returns the settled messages.
     """
-    rows = [(p["batchId"], p["numInputRows"], float(p.get("processedRowsPerSecond") or 0.0),
-             int(p["durationMs"].get("triggerExecution", 0)), p["timestamp"])
-            for p in query.recentProgress]
-    return spark.createDataFrame(
-        rows, "batch_id long, input_rows long, rows_per_second double, duration_ms long, started string")
+    waiting = quarantine(warehouse).where(F.col("reason").isin(*CURABLE)).drop("reason", "load_id")
+    if not warehouse.has_load("settled_order_events", load_id):
+        classified = facts.classify_messages(waiting, warehouse.read("dim_product"), warehouse.read("dim_date")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            FactLoader(warehouse).store(classified, load_id)
+            warehouse.append_load("settled_order_events", classified.where("reason IS NULL").select("msg_partition", "msg_offset"), load_id)
+        finally:
+            classified.unpersist()
+    return warehouse.read_loads("settled_order_events", [load_id])

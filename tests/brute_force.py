@@ -32,7 +32,7 @@ def _int(v, lo_hi):
 def _num(v):
     if isinstance(v, bool) or not isinstance(v, (int, float, Decimal)):
         return None
-    return v
+    return v if math.isfinite(float(v)) else None
 
 
 def parse(payload):
@@ -108,14 +108,19 @@ def classify(folder):
 
 
 def load(folder):
-    """Loaded rows (without sale_id/created_at) and the outcome counts."""
+    """Loaded rows (without sale_id/created_at) and the outcome counts.
+
+    Each classified message also gets its ``fate`` and its place in arrival order.
+    """
     classified = classify(folder)
     stored = {(r["order_id"], r["product_id"]) for r in rows(folder, "fact_sales")
               if r["product_id"] is not None}
+    classified.sort(key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
     valid = [r for r in classified if r["reason"] is None]
-    valid.sort(key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
     seen = set()
     loaded = []
+    for place, r in enumerate(classified):
+        r.update(place=place, fate=r["reason"] or "duplicate")
     for r in valid:
         p = r["parsed"]
         key = (p["order_id"], p["product_id"])
@@ -124,6 +129,7 @@ def load(folder):
                 seen.add(key)
                 continue
             seen.add(key)
+        r["fate"] = "inserted"
         loaded.append((p["order_id"], p["user_id"], p["product_id"], r["date_id"], p["quantity"],
                        r["unit_price"], r["revenue"]))
     users = {r["user_id"] for r in rows(folder, "dim_user")}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ordermart import jobs
 from ordermart.sources.topic import read_order_stream_files
 from ordermart.sources.warehouse import Warehouse
-from ordermart.streaming.loader import FactLoader, audit_totals, load_progress, start_fact_load
+from ordermart.streaming.loader import FactLoader, audit_totals, load_runs, start_fact_load
 from tests.test_streams import _split
 
 FACT_KEYS = ["order_id", "user_id", "product_id", "date_id", "quantity", "unit_price", "revenue"]
@@ -33,9 +33,10 @@ def test_stream_load_equals_one_shot_load(spark, data_root, workdir):
         assert q.exception() is None
         return q
 
-    query = run()
-    progress = load_progress(spark, query).collect()
-    assert sum(r.input_rows for r in progress) == spark.read.parquet(inbox).count()
+    run()
+    runs = load_runs(wh).collect()
+    assert len(runs) == 3 and sum(r.messages for r in runs) == spark.read.parquet(inbox).count()
+    assert all(r.seconds > 0 and r.messages_per_second > 0 and r.error is None for r in runs)
     loaded = wh.read_loads("fact_sales")
     assert loaded.select("load_id").distinct().count() == 3
     assert _multiset(loaded) == _multiset(jobs.load_order_facts(spark, folder))
