@@ -17,6 +17,18 @@ def test_only_single_objects_parse(spark):
     assert {r.payload: r.parse_ok for r in rows} == PAYLOADS
 
 
+@pytest.mark.parametrize("payload, order_id, price", [
+    ('{"order_id": 1, "price": 2, "x": NaN}', 1, 2.0), ('{"order_id": 1, "price": NaN}', 1, None),
+    ('{"order_id": 1, "price": -Infinity}', 1, None), ('{"order_id": 1, "price": 1e400}', 1, None),
+    ('{"order_id": "x", "price": 1, "order_id": 7}', 7, 1.0), ('{"order_id": 7, "price": 1, "order_id": "x"}', None, 1.0),
+    ('{"order_id": 7.0, "price": 12345678901234567890123}', None, 12345678901234567890123.0),
+    ('{"order_id": 99999999999999999999, "price": "1"}', None, None), ('{"order_id": -3, "price": 1, "x": {"a": 1, "a": 2}}', -3, 1.0)])
+def test_unusual_values(spark, payload, order_id, price):
+    # Payloads made up for this test.
+    row = parse_payloads(spark.createDataFrame([(payload,)], "payload string")).first()
+    assert (row.parse_ok, row.order_id, row.price) == (True, order_id, price)
+
+
 def test_a_retried_batch_is_written_once(spark, workdir):
     table = ResultTable(f"{workdir}/results", "append")
     with pytest.raises(Exception):
