@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ordermart.llm.components import connected_components
 from ordermart.llm.hashing import mix, shingle_sets, text_blocks
-from ordermart.llm.tables import most_frequent, stored, whole_groups
+from ordermart.llm.tables import most_frequent, small_batches, stored, whole_groups
 
 #: How many of the most frequent shingles are ordered last.  The order decides
 #: only how long the index lists are, never which documents link.
@@ -60,8 +60,14 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
     ids; a null id is kept and never becomes a component's name unless the
     component has no other.  Further columns are ignored.
     """
-    ids = docs.schema[id_col].dataType
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col, id_col).alias("key"))
+    with small_batches(docs.sparkSession):
+        return _groups(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col, id_col).alias("key")),
+                       shingle_words, percent).toDF(id_col, "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Id, size and component of every set of ``docs`` (``id, text, key``)."""
+    ids = docs.schema["id"].dataType
     sets = stored(_sets(docs, ids, shingle_words, percent), "shingle-sets")
     nodes = stored(sets.where("node is not null").select("node", "n", "sketch", "short", "key").dropDuplicates(["node"]), "distinct-sets")
     index = stored(_shared_lists(sets), "shingle-index")
@@ -80,8 +86,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
     members = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(group, "node")
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     names = members.join(smallest, "component").select("node", "component_id")
-    return sets.select("id", "n", "node").join(names, "node", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    return sets.select("id", "n", "node").join(names, "node", "left").select("id", "n", F.coalesce("component_id", "id"))
 
 
 def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
