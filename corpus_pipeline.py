@@ -13,7 +13,7 @@ from ordermart.llm.decontamination import without_leaks
 from ordermart.llm.jaccard_join import jaccard_groups
 from ordermart.llm.mixing import mix_sources
 from ordermart.llm.pii import mask_pii
-from ordermart.llm.tables import read_table, stored
+from ordermart.llm.tables import read_table, small_batches, stored
 from ordermart.llm.toxicity import toxicity, toxicity_model
 
 
@@ -62,6 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
