@@ -16,8 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import bootstrap, dimensions, facts, fates, orders, quality
-from ordermart.plans import customers, cycle, marts, refresh, reports, views
+from ordermart.operators import bootstrap, dimensions, facts, fates, history, orders, quality
+from ordermart.plans import accounts, customers, cycle, marts, outlook, refresh, reports, views
 from ordermart.session import scratch_path, use_utc
 from ordermart.sources import topic
 from ordermart.sources.warehouse import Warehouse, read_table
@@ -389,8 +389,44 @@ def stale_mart_rows(spark: SparkSession, base: str) -> DataFrame:
     return refresh.stale_rows(refresh.build_marts(fact, product, user, date), fact.unionByName(loaded), date)
 
 
+def skipped_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Messages skipped as duplicates that correct a stored line, or belong to somebody else."""
+    return fates.skipped_lines(_classified(spark, base), *_tables(spark, base, "fact_sales"))
+
+
+# -- products over time -----------------------------------------------------------------
+
+def product_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every product with its period of validity."""
+    return history.product_history(*_tables(spark, base, "dim_product", "product_feed"))
+
+
+def category_revenue_as_sold(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue by category at the time of sale and by category now, after a load of the topic."""
+    fact, date = _tables(spark, base, "fact_sales", "dim_date")
+    sales = fact.unionByName(facts.load_classified(_classified(spark, base), fact).facts)
+    return history.category_revenue_as_sold(sales, product_history(spark, base), date)
+
+
+# -- analysis ---------------------------------------------------------------------------
+
+def sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, customers, units and revenue at every level of month, category and city."""
+    return outlook.sales_cube(*_tables(spark, base, "fact_sales", "dim_product", "dim_user", "dim_date"))
+
+
+def revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Daily revenue per category for the next four weeks, with a check against the last four."""
+    return outlook.revenue_forecast(*_tables(spark, base, "fact_sales", "dim_product", "dim_date"))
+
+
 # -- customers ------------------------------------------------------------------------
 
+def linked_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that belong to one person, and that person's value."""
+    return accounts.linked_accounts(*_tables(spark, base, "dim_user", "user_docs", "fact_sales"))
+
+
 def customer_retention(spark: SparkSession, base: str) -> DataFrame:
     """How many customers of each month's newcomers buy again later, and for how much."""
     return customers.customer_retention(*_tables(spark, base, "fact_sales", "dim_date"))

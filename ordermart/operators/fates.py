@@ -118,3 +118,27 @@ def replayed_rejects(classified: DataFrame, fact: DataFrame, dim_product: DataFr
     outcome = F.when(F.col("reason").isNotNull(), "rejected").when(fate == "inserted", "loaded").otherwise(fate)
     return load_fates(facts.load_classified(again, fact, history_pairs=pairs)).select(
         *POSITION, "first_reason", outcome.alias("outcome"), F.col("reason").alias("new_reason"))
+
+
+# -- lines skipped as duplicates -------------------------------------------------------
+
+def skipped_lines(classified: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every message skipped as a duplicate, compared with the line that it repeats.
+
+    ``kind`` tells a plain ``repeat`` from a correction (``changed``) and from an
+    order that another customer placed under the same number
+    (``other_customer``); ``revenue_change`` is what taking it would change.
+    """
+    load = facts.load_classified(classified, fact)
+    line = ["user_id", "quantity", "unit_price", "revenue"]
+    pair = ["order_id", "product_id"]
+    skipped = load_fates(load).where("load_fate = 'duplicate'").select(*POSITION, *pair, *line)
+    # Only the stored lines of skipped pairs are looked at; the first sale of a pair counts.
+    stored = (fact.join(skipped.select(*pair).distinct(), pair, "left_semi").groupBy(*pair)
+              .agg(F.min(F.struct("sale_id", *line)).alias("line")))
+    loaded = load.new_lines.select(*pair, F.struct(F.lit(None).cast("long").alias("sale_id"), *line).alias("line"))
+    same = [F.col(c).eqNullSafe(F.col(f"line.{c}")) for c in line]
+    kind = F.when(~same[0], "other_customer").when(~(same[1] & same[2] & same[3]), "changed").otherwise("repeat")
+    return skipped.join(stored.unionByName(loaded), pair).select(
+        *POSITION, F.col("line.sale_id").alias("stored_sale_id"), kind.alias("kind"),
+        (F.col("revenue") - F.col("line.revenue")).cast("decimal(13,2)").alias("revenue_change"))
