@@ -105,10 +105,13 @@ def top_customers_from_star(spark: SparkSession, base: str) -> DataFrame:
 
 # -- business panels over the marts ----------------------------------------------
 
-def _mart(spark: SparkSession, base: str, build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    """A mart as last saved in the warehouse; built from the sales lines where none is saved."""
+_Job = Callable[[SparkSession, str], DataFrame]
+
+
+def _mart(spark: SparkSession, base: str, mart: _Job, instead: _Job | None = None) -> DataFrame:
+    """A mart as last saved in the warehouse; where none is saved, it or what is needed ``instead`` is built."""
     warehouse = Warehouse(spark, base)
-    return warehouse.read(build.__name__) if warehouse.exists(build.__name__) else build(spark, base)
+    return warehouse.read(mart.__name__) if warehouse.exists(mart.__name__) else (instead or mart)(spark, base)
 
 
 def _ltv(spark: SparkSession, base: str) -> DataFrame:
@@ -152,7 +155,12 @@ def avg_tenure_days(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, base: str) -> DataFrame:
-    return reports.category_performance(_perf(spark, base))
+    # Needs no ranks, so without a saved mart it is spared them.
+    return reports.category_performance(_mart(spark, base, product_performance, _product_sales))
+
+
+def _product_sales(spark: SparkSession, base: str) -> DataFrame:
+    return marts.product_sales(*_tables(spark, base, "fact_sales", "dim_product"))
 
 
 def product_rankings(spark: SparkSession, base: str) -> DataFrame:
@@ -181,15 +189,9 @@ def publish_order_events(spark: SparkSession, base: str) -> DataFrame:
     return orders.publish_order_events(*_tables(spark, base, "order_messages"))
 
 
-def _fact_load(spark: SparkSession, base: str) -> facts.FactLoad:
-    messages, fact, product, date = _tables(spark, base, "order_messages", "fact_sales",
-                                            "dim_product", "dim_date")
-    return facts.load_facts(messages, fact, product, date)
-
-
 def load_order_facts(spark: SparkSession, base: str) -> DataFrame:
     """Sales lines a one-off load of the whole topic adds to the fact table."""
-    return _fact_load(spark, base).facts
+    return facts.load_facts(*_tables(spark, base, "order_messages", "fact_sales", "dim_product", "dim_date")).facts
 
 
 def rejected_order_events(spark: SparkSession, base: str) -> DataFrame:
@@ -202,15 +204,15 @@ def infer_missing_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_load_audit(spark: SparkSession, base: str) -> DataFrame:
-    load = _fact_load(spark, base)
-    (dim_user,) = _tables(spark, base, "dim_user")
+    fact, dim_user = _tables(spark, base, "fact_sales", "dim_user")
+    load = facts.load_classified(_classified(spark, base), fact)
     return load.audit(facts.missing_users(load.classified, dim_user))
 
 
 def top_customers_after_load(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Ten most valuable customers over stored history plus a fresh topic load."""
     fact, dim_user = _tables(spark, base, "fact_sales", "dim_user")
-    load = _fact_load(spark, base)
+    load = facts.load_classified(_classified(spark, base), fact)
     new_facts = load.facts
     new_users = facts.with_timestamps(facts.missing_users(load.classified, dim_user))
     ltv = marts.customer_ltv(fact.unionByName(new_facts), dim_user.unionByName(new_users))

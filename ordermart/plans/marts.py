@@ -115,12 +115,8 @@ def percent_of(part, whole):
     return rounded_ratio(part * F.lit(100), whole, 2, precision=7)
 
 
-def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Per product: orders, units, revenue, mean sale price, ranks and revenue share.
-
-    Ranks follow SQL ``RANK()`` (ties share a rank, gaps follow), globally and
-    within a category (a null category is one group).  Highest revenue first.
-    """
+def product_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product: title, category, orders, units, revenue and mean sale price."""
     per_product = (loaded_lines(fact).groupBy("product_id")
                    .agg(F.countDistinct("order_id").alias("times_ordered"),
                         F.sum("quantity").cast("long").alias("total_units_sold"),
@@ -128,11 +124,20 @@ def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
                         F.sum("unit_price").alias("_price_sum"),
                         F.count("unit_price").alias("_price_n")))
     product = dim_product.select("product_id", "product_title", "category")
-    rows = (per_product.join(product, "product_id", "left")
+    return (per_product.join(product, "product_id", "left")
             .withColumn("avg_sale_price", line_mean(F.col("_price_sum"), F.col("_price_n")))
             .drop("_price_sum", "_price_n"))
-    grand_total = per_product.agg(F.sum("total_revenue")).scalar()
-    rows = ranks_desc(rows, "total_revenue", {"revenue_rank": [], "category_rank": ["category"]})
+
+
+def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """``product_sales`` with ranks and each product's share of all revenue.
+
+    Ranks follow SQL ``RANK()`` (ties share a rank, gaps follow), globally and
+    within a category (a null category is one group).  Highest revenue first.
+    """
+    # Two columns of the sales lines, added up in place, are cheaper than a second grouping by product.
+    grand_total = loaded_lines(fact).agg(F.sum("revenue")).scalar()
+    rows = ranks_desc(product_sales(fact, dim_product), "total_revenue", {"revenue_rank": [], "category_rank": ["category"]})
     return (rows.withColumn("pct_of_total_revenue", percent_of(F.col("total_revenue"), grand_total))
             .select("product_id", "product_title", "category", "times_ordered", "total_units_sold",
                     "total_revenue", "avg_sale_price", "revenue_rank", "category_rank",
