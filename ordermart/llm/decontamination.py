@@ -30,6 +30,13 @@ def word_shingles(text: Column, size: int) -> Column:
     return F.coalesce(F.transform(F.array(words), runs)[0], F.array().cast("array<bigint>"))
 
 
+def short_items(items: DataFrame, words: int) -> dict[int, DataFrame]:
+    """The items of fewer than ``words`` words, by their number of words."""
+    length = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+"))
+    found = items.where(length.between(1, words - 1)).select(length.alias("n")).distinct().orderBy("n").collect()
+    return {row["n"]: items.where(length == row["n"]) for row in found}
+
+
 def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Columns ``text_key, item_id, n_shingles, n_shared``: each text of ``docs``
     (as its hash) with each item that it holds to ``percent`` % or more."""
@@ -59,15 +66,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
     every test item of which it has at least ``percent`` % of the distinct runs
     of ``words`` words.
 
-    Items with fewer words, and null texts on either side, match nothing.  Rows
+    An item of fewer words counts as one run, which a document holds or not.
+    Null texts on either side, and items without words, match nothing.  Rows
     with equal or null ids are searched one by one.  Of ``items``, the columns
     ``item_id`` and ``text`` are used; further columns of both are ignored.
     """
     found = contained_items(docs, items, words, percent)
+    for length, some in short_items(items, words).items():
+        found = found.unionByName(contained_items(docs, some, length, percent))
     return docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(found, "text_key").drop("text_key")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
+    """The documents that hold no test item, with all their columns.
+
+    Items of fewer than ``words`` words condemn no document: such a phrase is
+    found in many that never saw the test.
+    """
     found = contained_items(docs, items, words, percent).select(F.col("text_key").alias("_leaky_text")).distinct()
     return docs.join(found, F.xxhash64(docs["text"]) == F.col("_leaky_text"), "left_anti")
