@@ -62,6 +62,18 @@ def test_top_products_and_customers(spark, warehouse):
     assert result(spark, "top_customers", folder) == [(users[u].username, users[u].email, per[u][0], per[u][2]) for u in best]
 
 
+def test_top_customers_by_days_of_sale(spark, warehouse):
+    folder, lines, _, users, days, _ = warehouse
+    sold = [x for x in lines if x.date_id in days]
+    per, when = grouped(sold, of(users, "user_id", "user_id")), defaultdict(list)
+    for line in sold:
+        when[line.user_id].append(days[line.date_id].full_date)
+    best = sorted(per, key=lambda u: (-per[u][2], u))[:10]
+    assert result(spark, "top_customers_from_star", folder) == [
+        (u, users[u].username, users[u].email, per[u][0], per[u][2], pytest.approx(float(per[u][2]) / per[u][3]), min(when[u]), max(when[u]))
+        for u in best]
+
+
 def test_staging_view_adds_attributes_to_loaded_lines(spark, warehouse):
     folder, lines, products, users, days, _ = warehouse
     rows = {r.sale_id: r for r in jobs.stg_sales(spark, folder).collect()}
