@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import bootstrap, dimensions, facts, fates, history, orders, quality
 from ordermart.plans import accounts, customers, cycle, marts, outlook, refresh, reports, views
-from ordermart.session import scratch_path, use_utc
+from ordermart.session import materialized, scratch_path, use_utc
 from ordermart.sources import topic
 from ordermart.sources.warehouse import Warehouse, read_table
 from ordermart.streaming import revenue, runner
@@ -330,7 +330,10 @@ def operations_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 def business_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Every business panel as (panel, position, row), from the marts."""
     fact, user = _tables(spark, base, "fact_sales", "dim_user")
-    return refresh.business_dashboard(fact, user, _ltv(spark, base), _perf(spark, base), _mart(spark, base, daily_sales))
+    # Several panels read each mart, so one that isn't saved is stored once.
+    saved = [_mart(spark, base, mart, lambda spark, base, mart=mart: materialized(mart(spark, base), mart.__name__))
+             for mart in (customer_ltv, product_performance, daily_sales)]
+    return refresh.business_dashboard(fact, user, *saved)
 
 
 def late_order_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ordermart.functions.keys import with_sequence
 from ordermart.functions.money import rounded_ratio
 from ordermart.operators.bootstrap import row_counts
 from ordermart.plans import marts, reports
+from ordermart.session import materialized
 from ordermart.sources.warehouse import Warehouse
 
 MARTS = ("daily_sales", "customer_ltv", "product_performance")
@@ -168,6 +169,8 @@ def operations_dashboard(fact: DataFrame, dim_product: DataFrame, dim_category:
                                "category_name", "product_title", "time")
             .agg(F.grouping_id().alias("gid"), F.sum("revenue").alias("revenue"),
                  F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines")))
+    # Stored, so that the panels don't each read the sales lines.
+    sets = materialized(sets, "operations-panels")
     # grouping_id bits follow the column order: category_name, product_title, time.
     overall = sets.where(F.col("gid") == 7)
     by_category = sets.where((F.col("gid") == 3) & F.col("category_name").isNotNull())
