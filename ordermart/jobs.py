@@ -12,16 +12,18 @@ would add, so they can be inspected or tested without touching the warehouse.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators import bootstrap, dimensions, facts, fates, history, orders, quality
-from ordermart.plans import accounts, customers, cycle, marts, outlook, refresh, reports, views
+from ordermart.plans import accounts, customers, cycle, erasure, marts, outlook, refresh, reports, views
 from ordermart.session import materialized, scratch_path, use_utc
 from ordermart.sources import topic
 from ordermart.sources.warehouse import Warehouse, read_table
 from ordermart.streaming import revenue, runner
+from ordermart.streaming.loader import FactLoader
 
 
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -365,6 +367,14 @@ def rewrite_sales_by_month(spark: SparkSession, base: str) -> DataFrame:
     return cycle.rewrite_sales_by_month(_copy(spark, base))
 
 
+def erase_customers(spark: SparkSession, base: str, user_ids: Iterable[int] = (42,)) -> DataFrame:
+    """Rows of each table that an erasure of customers removes or changes, after a load of the topic."""
+    warehouse = _copy(spark, base)
+    FactLoader(warehouse).load(warehouse.read("order_messages"), "topic")
+    account = erasure.erase_customers(warehouse, spark.createDataFrame([(i,) for i in user_ids], "user_id long"))
+    return account.where(F.col("table_name").isin("order_messages", "user_docs", "dim_user", "fact_sales"))
+
+
 # -- what loads did, and what to do about it ----------------------------------------
 
 def _classified(spark: SparkSession, base: str) -> DataFrame:

@@ -46,6 +46,13 @@ def table_account(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, (row(table, money) for table, money in ACCOUNT.items()))
 
 
+def store_by_month(warehouse: Warehouse, lines: DataFrame, loads: list[str]) -> None:
+    """Replace the sales lines, those of ``loads`` included, by ``lines`` in one folder per month of sale."""
+    date = F.broadcast(warehouse.read("dim_date").select("date_id", (100 * F.col("year") + F.col("month")).alias("sale_month")))
+    lines = lines.join(date, "date_id", "left").repartitionByRange("sale_month", "order_id")
+    warehouse.replace("fact_sales", lines.sortWithinPartitions("sale_month", "order_id"), merged=loads, partition_by=["sale_month"])
+
+
 def rewrite_sales_by_month(warehouse: Warehouse) -> DataFrame:
     """Join the sales lines of many small loads and store them by month of sale.
 
@@ -57,10 +64,7 @@ def rewrite_sales_by_month(warehouse: Warehouse) -> DataFrame:
     is null.
     """
     loads = warehouse.loads("fact_sales")
-    date = F.broadcast(warehouse.read("dim_date").select("date_id", (100 * F.col("year") + F.col("month")).alias("sale_month")))
-    lines = warehouse.read("fact_sales", loads).join(date, "date_id", "left")
-    lines = lines.repartitionByRange("sale_month", "order_id").sortWithinPartitions("sale_month", "order_id")
-    warehouse.replace("fact_sales", lines, merged=loads, partition_by=["sale_month"])
+    store_by_month(warehouse, warehouse.read("fact_sales", loads), loads)
     build_pairs(warehouse)
     return (warehouse.stored("fact_sales").groupBy("sale_month")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))

@@ -175,7 +175,7 @@ USER_DOCS_REJECTS = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("reason", T.StringType()),
 ])
-TABLES.update({
+LOAD_TABLES = {
     "rejected_order_events": REJECTED_ORDER_EVENTS,
     "settled_order_events": SETTLED_ORDER_EVENTS,
     "sales_pairs": SALES_PAIRS,
@@ -183,4 +183,5 @@ TABLES.update({
     "order_load_audit": ORDER_LOAD_AUDIT,
     "product_feed_rejects": PRODUCT_FEED_REJECTS,
     "user_docs_rejects": USER_DOCS_REJECTS,
-})
+}
+TABLES.update(LOAD_TABLES)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.schemas import TABLES
+from ordermart.schemas import LOAD_TABLES, TABLES
 from ordermart.session import matching_paths, read_text, write_text
 
 LOAD_ID = "load_id"
@@ -104,6 +104,19 @@ class Warehouse:
         """Ids of all complete loads of a table, also of those in its latest version."""
         return sorted({*self._load_folders(name), *self._merged(name)})
 
+    def superseded(self, name: str) -> list[str]:
+        """Files and folders whose rows the latest version has taken in or left out.
+
+        These are the original table, older versions and merged loads.  Nothing
+        that is being written now is among them.
+        """
+        version = self.version(name)
+        if version is None:
+            return []
+        older = [path for path in matching_paths(self.spark, f"{self.target}/{name}/version=*") if path < version]
+        merged = [path for load in self._merged(name) for path in matching_paths(self.spark, f"{self.target}/{name}/loads/{LOAD_ID}={load}")]
+        return matching_paths(self.spark, f"{self.root}/{name}.parquet") + older + merged
+
     # -- reads ---------------------------------------------------------------
     def read(self, name: str, loads: Iterable[str] | None = None, exclude_load: str | None = None) -> DataFrame:
         """A table with its loads: all, or only those named in ``loads``.
@@ -125,6 +138,8 @@ class Warehouse:
         """The latest version alone, with the columns it is partitioned by."""
         version = self.version(name)
         if version is None:
+            if name in LOAD_TABLES and not self.exists(name):
+                return self.spark.createDataFrame([], TABLES[name])
             return read_table(self.spark, self.root, name)
         reader = self.spark.read
         return (reader.schema(TABLES[name]) if name in TABLES else reader).parquet(version)

@@ -125,7 +125,7 @@ def load_runs(warehouse: Warehouse) -> DataFrame:
 def quarantine(warehouse: Warehouse) -> DataFrame:
     """Refused messages that no replay has settled."""
     settled = warehouse.read_loads("settled_order_events").select("msg_partition", "msg_offset")
-    return warehouse.read_loads("rejected_order_events").join(settled, ["msg_partition", "msg_offset"], "left_anti")
+    return warehouse.read("rejected_order_events").join(settled, ["msg_partition", "msg_offset"], "left_anti")
 
 
 def replay_quarantine(warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -136,7 +136,7 @@ def replay_quarantine(warehouse: Warehouse, load_id: str) -> DataFrame:
     second replay adds nothing.  A failed replay must be repeated under its own
     ``load_id``.  Returns the settled messages.
     """
-    waiting = quarantine(warehouse).where(F.col("reason").isin(*CURABLE)).drop("reason", "load_id")
+    waiting = quarantine(warehouse).where(F.col("reason").isin(*CURABLE)).drop("reason")
     if not warehouse.has_load("settled_order_events", load_id):
         classified = facts.classify_messages(waiting, warehouse.read("dim_product"), warehouse.read("dim_date")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
