@@ -6,7 +6,9 @@ set relations save most of the work that such an index would cause:
 * **Within a list**, sets are ordered by size.  A set is compared with larger
   ones up to the first that is too large, and only if the positions of the
   shared shingle leave room for the overlap that the threshold asks for.  Long
-  lists are cut into parts by set number, and every two parts meet in one place.
+  lists are cut into blocks of neighbouring sizes and positions.  Two blocks meet
+  only if their bounds allow a link between different groups; others are skipped
+  before any entry is copied.
 * **Between similar sets**, answers carry over.  Sets found similar count as one:
   what is linked to one is reachable from all, so only sets of different groups
   are still compared, and a list that one group fills is skipped whole.  A first
@@ -38,8 +40,9 @@ FREQUENT = 200_000
 CHUNK, LEAST = 2_000_000, 4
 #: A set's sketch has a bit per shingle or more, and at least so many; index lists carry a short form.
 SKETCH_BITS, SHORT_BITS = 1024, 512
-#: Sets of one index list that are compared in one place; longer lists are cut.
-LIST_BLOCK = 2_000
+#: Sets of one index list that are compared in one place; longer lists are cut
+#: into blocks, at most so many by size and position and the rest by set number.
+LIST_BLOCK, RANGES = 2_000, 64
 #: Sketches hide some differences.  Pairs that span groups use up at most this
 #: share of the allowed difference by their sketches, so that most do link.
 SURE = 0.85
@@ -246,14 +249,13 @@ def _pairs_between_groups(index: DataFrame, nodes: DataFrame, near: DataFrame, p
     entries = (index.select("shingle", "node", "n", "position")
                .join(near.select("node", F.col("component").alias("near")), "node", "left")
                .withColumn("near", F.coalesce("near", "node")))
-    mixed = (entries.groupBy("shingle").agg(F.min("near").alias("low"), F.max("near").alias("high"), F.count("*").alias("size"))
-             .where("low < high"))
-    blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
-    entries = (entries.join(mixed.select("shingle", "size"), "shingle").join(nodes.select("node", "short"), "node")
-               .withColumn("part", F.pmod("node", blocks).cast("int"))
-               .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("shingle", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"),
-                       "n", "part", "position", "node", "near", "short"))
+    mixed = stored(entries.groupBy("shingle").agg(F.min("near").alias("low"), F.max("near").alias("high"), F.count("*").alias("size"))
+                   .where("low < high").select("shingle", "size"), "mixed-lists")
+    entries = entries.join(mixed, "shingle")
+    uncut = entries.where(F.col("size") <= LIST_BLOCK).withColumns({c: F.lit(0).cast("long") for c in ("i", "j", "part")})
+    entries = (uncut.unionByName(_meeting_blocks(entries.where(F.col("size") > LIST_BLOCK), percent))
+               .join(nodes.select("node", "short"), "node")
+               .select("shingle", "i", "j", "n", "part", "position", "node", "near", "short"))
 
     def compare(batches):
         for rows in whole_groups(batches, keys=3):
@@ -263,6 +265,34 @@ def _pairs_between_groups(index: DataFrame, nodes: DataFrame, near: DataFrame, p
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _meeting_blocks(entries: DataFrame, percent: int) -> DataFrame:
+    """Entries of long lists, once per pair of blocks ``i, j`` that they take part in.
+
+    ``part`` is the entry's own block.  A pair of blocks is left out if even its
+    closest sizes and earliest positions rule out a link, or if one group fills both.
+    """
+    entries = stored(entries.withColumn("place", F.col("n") + F.col("position") / (F.col("n") + 1)), "long-lists")
+    cuts = entries.groupBy("shingle").agg(F.percentile_approx("place", [k / RANGES for k in range(1, RANGES)], 1_000).alias("cuts"))
+    wanted = F.least(F.ceil(F.col("size") / LIST_BLOCK), F.lit(RANGES))
+    below = F.size(F.filter("cuts", lambda cut: cut < F.col("place")))
+    entries = entries.join(cuts, "shingle").withColumn("range", F.floor(below * wanted / RANGES)).drop("cuts", "place")
+
+    bounds = stored(entries.groupBy("shingle", "range").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("position")).alias("rest"),
+        F.min("near").alias("low"), F.max("near").alias("high"), F.ceil(F.count("*") / LIST_BLOCK).alias("parts")), "block-bounds")
+    a, b = bounds.alias("a"), bounds.alias("b")
+    meet = a.join(b, "shingle").where(
+        (100 * F.col("a.most") >= percent * F.col("b.least")) & (100 * F.col("b.most") >= percent * F.col("a.least"))
+        & (F.least("a.rest", "b.rest") * (100 + percent) >= percent * (F.col("a.least") + F.col("b.least")))
+        & (F.least("a.low", "b.low") < F.greatest("a.high", "b.high")))
+    meet = meet.select("shingle", F.col("a.range").alias("range"), F.col("a.parts").alias("parts"),
+                       F.col("b.range").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("b.parts") - 1)).alias("other_part"))
+    block = lambda range_, part: F.shiftleft(range_, 48) + part
+    return (entries.join(meet, ["shingle", "range"])
+            .withColumn("part", block(F.col("range"), F.pmod("node", "parts"))).withColumn("other", block(F.col("other"), F.col("other_part")))
+            .select("shingle", "node", "n", "position", "near", "size", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part"))
+
+
 def _close_pairs(rows: pa.Table, percent: int, spanning: bool) -> pa.RecordBatch:
     """Compare each set with the larger ones of its list, up to the first that
     is too large; ``rows`` is ordered by list and size."""

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small tables with odd rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -50,6 +51,35 @@ def test_near_copies_equal_all_pairs(docs, monkeypatch, block):
     assert sorted(map(tuple, jaccard_join.jaccard_groups(docs).collect())) == linked_groups(TEXTS)
 
 
+@pytest.mark.parametrize("block", [1, 7])
+def test_near_copies_of_many_sizes_equal_all_pairs(spark, monkeypatch, block):
+    # All texts share runs of words, so the index lists are long next to the block size.
+    monkeypatch.setattr(jaccard_join, "LIST_BLOCK", block)
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:draw.randint(5, 200)]) for _ in range(60)]
+    for text in texts[:40]:
+        own = text.split()
+        for _ in range(draw.randint(1, 3)):
+            own[draw.randrange(len(own))] = f"v{draw.randrange(9)}"
+        texts.append(" ".join(own))
+    found = jaccard_join.jaccard_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == linked_groups(texts)
+
+
+def test_blocks_that_cannot_link_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LIST_BLOCK", 10)
+    # One list of 200 sets, all in groups of their own, whose sizes double every 20 sets.
+    entries = spark.range(200).select(F.lit(1).cast("long").alias("shingle"), F.col("id").alias("node"), F.col("id").alias("near"),
+                                      F.shiftleft(F.lit(100), (F.col("id") / 20).cast("int")).cast("long").alias("n"),
+                                      F.lit(0).alias("position"), F.lit(200).cast("long").alias("size"))
+    met = jaccard_join._meeting_blocks(entries, 85)
+    assert met.select("node").distinct().count() == 200
+    # All pairs of the 20 blocks would take 4,000 copies; a block needs those of its own size only.
+    assert met.count() <= 800
+    assert jaccard_join._meeting_blocks(entries.withColumn("near", F.lit(0).cast("long")), 85).count() == 0
+
+
 def stripped(texts, length):
     data = [(t or "").encode() for t in texts]
     starts = {}
