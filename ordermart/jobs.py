@@ -375,6 +375,14 @@ def erase_customers(spark: SparkSession, base: str, user_ids: Iterable[int] = (4
     return account.where(F.col("table_name").isin("order_messages", "user_docs", "dim_user", "fact_sales"))
 
 
+def update_marts_after_load(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each saved mart, and how many of them a load of the topic makes it compute anew."""
+    warehouse = _copy(spark, base)
+    refresh.refresh_marts(warehouse)
+    FactLoader(warehouse).load(warehouse.read("order_messages"), "topic")
+    return refresh.update_marts(warehouse)
+
+
 # -- what loads did, and what to do about it ----------------------------------------
 
 def _classified(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ broadcasts them only when their measured size is under the broadcast limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.calendar import whole_days_between
@@ -97,13 +97,17 @@ def customer_ltv(fact: DataFrame, dim_user: DataFrame) -> DataFrame:
                      F.sum("quantity").cast("long").alias("total_items_purchased"),
                      F.min("created_at").alias("first_order_date"),
                      F.max("created_at").alias("last_order_date")))
+    return with_names(per_user
+                      .withColumn("avg_order_value", line_mean(F.col("lifetime_value"), F.col("_lines")))
+                      .withColumn("customer_tenure_days",
+                                  whole_days_between(F.col("first_order_date"), F.col("last_order_date")))
+                      .withColumn("customer_segment", segment(F.col("lifetime_orders"))), dim_user)
+
+
+def with_names(customers: DataFrame, dim_user: DataFrame) -> DataFrame:
+    """Figures per customer with current username and email, as ``customer_ltv`` lists them."""
     user = dim_user.select("user_id", "username", "email")
-    joined = per_user.join(user, "user_id", "left")
-    return (joined
-            .withColumn("avg_order_value", line_mean(F.col("lifetime_value"), F.col("_lines")))
-            .withColumn("customer_tenure_days",
-                        whole_days_between(F.col("first_order_date"), F.col("last_order_date")))
-            .withColumn("customer_segment", segment(F.col("lifetime_orders")))
+    return (customers.join(user, "user_id", "left")
             .select("user_id", "username", "email", "lifetime_orders", "lifetime_value",
                     "avg_order_value", "total_items_purchased", "first_order_date",
                     "last_order_date", "customer_tenure_days", "customer_segment")
@@ -123,10 +127,13 @@ def product_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
                         F.sum("revenue").alias("total_revenue"),
                         F.sum("unit_price").alias("_price_sum"),
                         F.count("unit_price").alias("_price_n")))
-    product = dim_product.select("product_id", "product_title", "category")
-    return (per_product.join(product, "product_id", "left")
-            .withColumn("avg_sale_price", line_mean(F.col("_price_sum"), F.col("_price_n")))
-            .drop("_price_sum", "_price_n"))
+    return with_titles(per_product.withColumn("avg_sale_price", line_mean(F.col("_price_sum"), F.col("_price_n")))
+                       .drop("_price_sum", "_price_n"), dim_product)
+
+
+def with_titles(products: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Figures per product with current title and category."""
+    return products.join(dim_product.select("product_id", "product_title", "category"), "product_id", "left")
 
 
 def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -137,7 +144,12 @@ def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """
     # Two columns of the sales lines, added up in place, are cheaper than a second grouping by product.
     grand_total = loaded_lines(fact).agg(F.sum("revenue")).scalar()
-    rows = ranks_desc(product_sales(fact, dim_product), "total_revenue", {"revenue_rank": [], "category_rank": ["category"]})
+    return with_ranks(product_sales(fact, dim_product), grand_total)
+
+
+def with_ranks(products: DataFrame, grand_total: Column) -> DataFrame:
+    """``product_sales`` with ranks and shares of ``grand_total``, as ``product_performance`` lists them."""
+    rows = ranks_desc(products, "total_revenue", {"revenue_rank": [], "category_rank": ["category"]})
     return (rows.withColumn("pct_of_total_revenue", percent_of(F.col("total_revenue"), grand_total))
             .select("product_id", "product_title", "category", "times_ordered", "total_units_sold",
                     "total_revenue", "avg_sale_price", "revenue_rank", "category_rank",

@@ -20,16 +20,20 @@ MARTS = ("daily_sales", "customer_ltv", "product_performance")
 def build_marts(fact: DataFrame, dim_product: DataFrame, dim_user: DataFrame, dim_date: DataFrame,
                 names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """The named marts (all three by default), in refresh order."""
-    wanted = list(MARTS if names is None else names)
-    unknown = set(wanted) - set(MARTS)
-    if unknown:
-        raise ValueError(f"unknown marts: {sorted(unknown)}")
     builders = {
         "daily_sales": lambda: marts.daily_sales(fact, dim_date),
         "customer_ltv": lambda: marts.customer_ltv(fact, dim_user),
         "product_performance": lambda: marts.product_performance(fact, dim_product),
     }
-    return {name: builders[name]() for name in MARTS if name in wanted}
+    return {name: builders[name]() for name in _wanted(names)}
+
+
+def _wanted(names: Iterable[str] | None) -> list[str]:
+    """The named marts, or all, in refresh order."""
+    wanted = set(MARTS if names is None else names)
+    if wanted - set(MARTS):
+        raise ValueError(f"unknown marts: {sorted(wanted - set(MARTS))}")
+    return [name for name in MARTS if name in wanted]
 
 
 def mart_counts(built: dict[str, DataFrame]) -> DataFrame:
@@ -40,12 +44,13 @@ def refresh_marts(warehouse: Warehouse, names: Iterable[str] | None = None) -> D
     """Rebuild the named marts and swap each in atomically; returns their row counts.
 
     Each mart is written as a new version, so concurrent readers see the old or
-    the new mart.
+    the new mart.  It names the loads of sales lines that it covers.
     """
-    built = build_marts(warehouse.read("fact_sales"), warehouse.read("dim_product"),
+    loads = warehouse.loads("fact_sales")
+    built = build_marts(warehouse.read("fact_sales", loads), warehouse.read("dim_product"),
                         warehouse.read("dim_user"), warehouse.read("dim_date"), names)
     for name, df in built.items():
-        warehouse.replace(name, df)
+        warehouse.replace(name, df, merged=loads)
     return mart_counts({name: warehouse.read(name) for name in built})
 
 
@@ -260,3 +265,65 @@ def stale_rows(saved: dict[str, DataFrame], fact: DataFrame, dim_date: DataFrame
 def stale_mart_rows(warehouse: Warehouse) -> DataFrame:
     """``stale_rows`` of the marts as they are saved; none right after a refresh."""
     return stale_rows({mart: warehouse.read(mart) for mart in MARTS}, warehouse.read("fact_sales"), warehouse.read("dim_date"))
+
+
+def update_marts(warehouse: Warehouse, names: Iterable[str] | None = None, stale: DataFrame | None = None) -> DataFrame:
+    """Bring saved marts up to date; only changed days, customers and products are computed anew.
+
+    Changed are those with sales lines in loads that the mart doesn't cover yet
+    and, to repair damage, those in ``stale`` (see ``stale_mart_rows``).  Other
+    rows keep their figures, while names, titles, ranks and shares become current
+    in every row, so the marts equal rebuilt ones.  This holds as long as sales
+    lines are only added: after changing stored lines, call ``refresh_marts``.
+    A mart is rebuilt whole if it was never saved or a load that it lacks can't
+    be read by itself any more.
+
+    Returns each mart's rows and how many of them were computed anew.
+    """
+    loads = warehouse.loads("fact_sales")
+    product, user, date = (warehouse.read(name) for name in ("dim_product", "dim_user", "dim_date"))
+    if stale is not None:
+        stale = materialized(stale, "stale-mart-rows")
+    account = []
+    for mart in _wanted(names):
+        missing = set(loads) - set(warehouse.loads(mart))
+        if warehouse.version(mart) is None or not missing <= set(warehouse.separate_loads("fact_sales")):
+            refresh_marts(warehouse, [mart])
+            rows = warehouse.read(mart).count()
+            account.append((mart, rows, rows))
+            continue
+        key, saved = _MEASURES[mart][0], warehouse.read(mart)
+        changed = warehouse.read_loads("fact_sales", missing).join(F.broadcast(date.select("date_id", "full_date")), "date_id", "left")
+        changed = marts.loaded_lines(changed).select(F.col(key).alias("changed"))
+        if stale is not None:
+            changed = changed.union(stale.where(F.col("mart") == mart).select(F.col("row_key").try_cast(saved.schema[key].dataType)))
+        changed = materialized(changed.distinct(), "changed-mart-keys")
+        is_changed = F.col(key).eqNullSafe(F.col("changed"))
+        kept = saved.join(changed, is_changed, "left_anti")
+        if mart == "daily_sales":
+            lines = _lines_of_days(warehouse, loads, changed).join(changed, is_changed, "left_semi").drop("full_date")
+            fresh = materialized(marts.daily_sales(lines, date), "changed-mart-rows")
+            current = kept.unionByName(fresh).orderBy(F.col("full_date").desc_nulls_first())
+        else:
+            lines = warehouse.read("fact_sales", loads).join(changed, is_changed, "left_semi")
+            if mart == "customer_ltv":
+                fresh = materialized(marts.customer_ltv(lines, user), "changed-mart-rows")
+                current = marts.with_names(kept.unionByName(fresh).drop("username", "email"), user)
+            else:
+                fresh = materialized(marts.product_sales(lines, product), "changed-mart-rows")
+                products = kept.select(*fresh.columns).unionByName(fresh).drop("product_title", "category")
+                products = materialized(products, "product-figures")
+                total = products.agg(F.sum("total_revenue").cast("decimal(22,2)")).scalar()
+                current = marts.with_ranks(marts.with_titles(products, product), total)
+        warehouse.replace(mart, current, merged=loads)
+        account.append((mart, warehouse.read(mart).count(), fresh.count()))
+    return warehouse.spark.createDataFrame(account, "mart string, rows long, computed long")
+
+
+def _lines_of_days(warehouse: Warehouse, loads: list[str], days: DataFrame) -> DataFrame:
+    """Sales lines with their ``full_date``: at least those of ``days.changed``, and no other month's if possible."""
+    first, last, undated = days.agg(F.min("changed"), F.max("changed"), F.coalesce(F.bool_or(F.col("changed").isNull()), F.lit(False))).first()
+    if first is not None and not undated:
+        return warehouse.sales_between(first, last)
+    date = warehouse.read("dim_date").select("date_id", "full_date")
+    return warehouse.read("fact_sales", loads).join(F.broadcast(date), "date_id", "left")

@@ -104,6 +104,10 @@ class Warehouse:
         """Ids of all complete loads of a table, also of those in its latest version."""
         return sorted({*self._load_folders(name), *self._merged(name)})
 
+    def separate_loads(self, name: str) -> list[str]:
+        """Ids of the loads whose own files are there, so that ``read_loads`` finds their rows."""
+        return sorted(self._load_folders(name))
+
     def superseded(self, name: str) -> list[str]:
         """Files and folders whose rows the latest version has taken in or left out.
 
