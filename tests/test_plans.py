@@ -45,3 +45,8 @@ def test_fact_scans_read_only_needed_columns(spark, data_root):
 def test_stg_filter_reaches_the_scan(spark, data_root):
     plan = _plan(jobs.stg_sales(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(created_at)" in plan
+
+
+def test_sales_cube_copies_no_lines_per_level(spark, data_root):
+    # The levels are built from sums per combination of values; distinct counts would copy every line for each level.
+    assert _plan(jobs.sales_cube(spark, f"{data_root}/sf0.001")).count("Expand") == 1
