@@ -71,7 +71,7 @@ def test_blocks_that_cannot_link_are_skipped(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "LIST_BLOCK", 10)
     # One list of 200 sets, all in groups of their own, whose sizes double every 20 sets.
     entries = spark.range(200).select(F.lit(1).cast("long").alias("shingle"), F.col("id").alias("node"), F.col("id").alias("near"),
-                                      F.shiftleft(F.lit(100), (F.col("id") / 20).cast("int")).cast("long").alias("n"),
+                                      F.expr("shiftleft(100, cast(id / 20 AS int))").cast("long").alias("n"),
                                       F.lit(0).alias("position"), F.lit(200).cast("long").alias("size"))
     met = jaccard_join._meeting_blocks(entries, 85)
     assert met.select("node").distinct().count() == 200
