@@ -29,6 +29,22 @@ def test_unusual_values(spark, payload, order_id, price):
     assert (row.parse_ok, row.order_id, row.price) == (True, order_id, price)
 
 
+@pytest.mark.parametrize("timestamp, micros", [
+    ("1789603210.5893979", 1789603210589397), ("-1.0000019", -1000001), ("-62135596800.0000009", -62135596800000000),
+    ("-62135596800.000001", None), ("253402300799.9999999", 253402300799999999), ("253402300800", None), ("1e19", None)])
+def test_instants_are_cut_to_microseconds(spark, timestamp, micros):
+    # Payloads made up for this test.
+    rows = parse_payloads(spark.createDataFrame([(f'{{"timestamp": {timestamp}}}',)], "payload string"))
+    assert rows.select(F.unix_micros("event_time")).first()[0] == micros
+
+
+def test_parsing_computes_each_instant_once(spark):
+    rows = parse_payloads(spark.createDataFrame([("{}",)], "payload string"))
+    generator = next(line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "inline" in line)
+    # The generator works out an expression as often as it is written, so the exact timestamp has to be ready.
+    assert "timestamp_micros" not in generator
+
+
 def test_a_retried_batch_is_written_once(spark, workdir):
     table = ResultTable(f"{workdir}/results", "append")
     with pytest.raises(Exception):
