@@ -77,6 +77,15 @@ def quarantined(classified: DataFrame) -> DataFrame:
             .select("msg_partition", "msg_offset", "msg_time", "payload", "reason"))
 
 
+def load_columns(classified: DataFrame) -> DataFrame:
+    """What a load needs of classified messages; only rejected ones keep their payload.
+
+    Payloads are most of a message's bytes, so without them a load can keep many more messages at hand.
+    """
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    return classified.select("msg_partition", "msg_offset", "msg_time", payload, "parse_ok", "order_id", "product_id", *_CARRIED, "reason")
+
+
 @dataclass
 class FactLoad:
     """The outputs of one load over a set of messages."""

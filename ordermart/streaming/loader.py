@@ -64,7 +64,8 @@ class FactLoader:
 
     def _load(self, messages: DataFrame, load_id: str) -> None:
         wh = self.warehouse
-        classified = facts.classify_messages(messages, wh.read("dim_product"), wh.read("dim_date")).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = facts.classify_messages(messages, wh.read("dim_product"), wh.read("dim_date"))
+        classified = facts.load_columns(classified).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.store(classified, load_id)
             wh.append_load("rejected_order_events", facts.quarantined(classified), load_id)
@@ -138,7 +139,8 @@ def replay_quarantine(warehouse: Warehouse, load_id: str) -> DataFrame:
     """
     waiting = quarantine(warehouse).where(F.col("reason").isin(*CURABLE)).drop("reason")
     if not warehouse.has_load("settled_order_events", load_id):
-        classified = facts.classify_messages(waiting, warehouse.read("dim_product"), warehouse.read("dim_date")).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = facts.classify_messages(waiting, warehouse.read("dim_product"), warehouse.read("dim_date"))
+        classified = facts.load_columns(classified).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             FactLoader(warehouse).store(classified, load_id)
             warehouse.append_load("settled_order_events", classified.where("reason IS NULL").select("msg_partition", "msg_offset"), load_id)

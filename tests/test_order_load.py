@@ -6,7 +6,9 @@ import json
 import pytest
 
 from ordermart import jobs
+from ordermart.operators import facts
 from ordermart.operators.orders import parse_order_messages
+from ordermart.sources.warehouse import read_table
 from tests import brute_force as bf
 
 SETS = ["sf0.01", "odd"]
@@ -125,3 +127,12 @@ def test_event_times_outside_timestamp_range_are_null(spark):
     got = {r.order_id: r.event_time for r in parse_order_messages(df).collect()}
     assert got[1] is None and got[2] is None and got[4] is None
     assert got[3] == dt.datetime(2026, 9, 18, 6, 5, 16, 758819)
+
+
+def test_a_load_keeps_payloads_of_rejected_messages_only(spark, odd):
+    messages, product, date = (read_table(spark, odd, name) for name in ("order_messages", "dim_product", "dim_date"))
+    classified = facts.classify_messages(messages, product, date)
+    kept = facts.load_columns(classified)
+    assert kept.count() == messages.count()
+    assert kept.where("reason IS NULL AND payload IS NOT NULL").count() == 0
+    assert sorted(map(repr, facts.quarantined(kept).collect())) == sorted(map(repr, facts.quarantined(classified).collect()))
