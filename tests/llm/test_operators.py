@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ordermart.llm import jaccard_join, merkle, pii, repeated_spans
+from ordermart.llm import jaccard_join, merkle, pii, queries, repeated_spans
 from ordermart.llm.components import connected_components
 from ordermart.llm.decontamination import find_leaks, without_leaks
 from ordermart.llm.lattice_lm import Lattice, ranked_pieces, score_texts
@@ -101,6 +101,23 @@ def test_repeated_passages_equal_all_substrings(docs, monkeypatch, group):
     assert sorted(map(tuple, repeated_spans.remove_repeated_spans(docs, 400).collect())) == list(stripped(TEXTS, 400))
 
 
+def test_documents_are_returned_without_their_repeated_passages(spark, workdir):
+    # Made-up texts: é and ĩ end in the same byte, so the shared run begins inside them.
+    texts = [f"first é{LONG} end", f"other ĩ{LONG} stop", "alone", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.without_repeated_passages(spark, workdir).collect()}
+    assert [rows[i].text for i in range(4)] == ["first \ufffdend", "other \ufffdstop", "alone", ""]
+    assert [rows[i][:5] for i in range(4)] == list(stripped(texts, 400))
+
+
+def test_removed_spans_are_what_the_kept_text_lacks(docs):
+    for row in repeated_spans.strip_repeated_spans(docs, 400).collect():
+        data = (TEXTS[row.doc_id] or "").encode()
+        for span in reversed(row.spans):
+            data = data[:span.start] + data[span.stop:]
+        assert data == bytes(row.kept)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(10, 30)] + [(i, 50) for i in range(40, 60)] + [(1, None)], "a long, b long")
     found = dict(map(tuple, connected_components(edges).collect()))
